@@ -55,6 +55,10 @@ def run_table_full_import(spark: SparkSession, base: str) -> DataFrame:
     return import_table(TableSource(spark, base).payment, work_path(spark, "payment-import"))
 
 
+# Imports that copy payment unchanged read back every stored row.
+PAYMENT_ROWS_SQL = "SELECT * FROM payment"
+
+
 FILTERED_IMPORT_AFTER = dt.datetime(2024, 7, 1)
 FILTERED_IMPORT_COLUMNS = ["rental_id", "rental_date", "return_date"]
 
