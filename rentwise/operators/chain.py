@@ -28,10 +28,20 @@ def film_categories(film: DataFrame, film_category: DataFrame, category: DataFra
     return links.join(films, "film_id").join(F.broadcast(cats), "category_id")
 
 
-def copy_categories(inventory: DataFrame, film: DataFrame, film_category: DataFrame, category: DataFrame) -> DataFrame:
-    """Dimension keyed by copy: ``inventory_id, film_id, store_id, category_id, category_name``."""
+def copy_categories(
+    inventory: DataFrame,
+    film: DataFrame,
+    film_category: DataFrame,
+    category: DataFrame,
+    film_columns: tuple[str, ...] = (),
+) -> DataFrame:
+    """Dimension keyed by copy: ``inventory_id, film_id, store_id, category_id, category_name``
+    plus any ``film_columns`` (such as the title) carried from film."""
     copies = inventory.select("inventory_id", "film_id", "store_id")
-    return copies.join(film_categories(film, film_category, category), "film_id")
+    dim = copies.join(film_categories(film, film_category, category), "film_id")
+    if film_columns:
+        dim = dim.join(film.select("film_id", *film_columns), "film_id")
+    return dim
 
 
 def paid_rentals(payments: DataFrame, rentals: DataFrame) -> DataFrame:
