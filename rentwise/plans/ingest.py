@@ -14,7 +14,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -28,11 +28,10 @@ from pyspark.sql.types import (
 )
 
 from rentwise.functions.literals import instant, wall_clock
-from rentwise.operators.chain import payment_category_rows
 from rentwise.operators.ranges import read_in_ranges
 from rentwise.operators.versions import latest_versions
 from rentwise.plans import revenue, views
-from rentwise.plans.reference_sql import CHAIN_FROM, CURRENT_PAYMENTS_CTE, CURRENT_RENTALS_CTE
+from rentwise.plans.reference_sql import CURRENT_PAYMENTS_CTE
 from rentwise.session import work_path
 from rentwise.sources.catalog import column_listing
 from rentwise.sources.tables import ALL_TABLES, RENTAL_TABLES, TableSource
@@ -361,30 +360,19 @@ SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS ordinal,
 FROM information_schema.columns WHERE table_name IN ({_TABLE_LIST})
 """
 
-# ---------------------------------------------------------------- film extension
+# ---------------------------------------------------------------- film selection and union
 
-EXTEND_AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 EXTEND_FROM_YEAR = 2008
-NEW_RELEASE_YEAR = 2025
 
 
-def extend_films(film: DataFrame, as_of: dt.datetime = EXTEND_AS_OF, count: int = 10) -> DataFrame:
-    """Films released in 2008 or later, followed by ``count`` new films.
+def released_since(film: DataFrame, year: int = EXTEND_FROM_YEAR) -> DataFrame:
+    """Films released in ``year`` or later; a null release year is not selected."""
+    return film.where(F.col("release_year") >= year)
 
-    New film k copies the film with the k-th smallest id, takes id = largest id + k, release
-    year 2025 and ``as_of`` as its modification time.  The ``count`` templates are found with a
-    top-k (no full sort) and the largest id with one aggregate.
-    """
-    selected = film.where(F.col("release_year") >= EXTEND_FROM_YEAR)
-    templates = film.orderBy("film_id").limit(count)
-    largest = film.agg(F.max("film_id").alias("m")).first()["m"] or 0
-    k = F.row_number().over(Window.orderBy("film_id"))
-    new = (
-        templates.withColumn("film_id", F.lit(largest) + k)
-        .withColumn("release_year", F.lit(NEW_RELEASE_YEAR).cast(film.schema["release_year"].dataType))
-        .withColumn("last_update", instant(as_of))
-    )
-    return selected.unionByName(new)
+
+def union_by_name(first: DataFrame, second: DataFrame) -> DataFrame:
+    """``first`` followed by ``second``, columns matched by name, no key check."""
+    return first.unionByName(second)
 
 
 def save_columnar(df: DataFrame, target: str) -> DataFrame:
@@ -393,22 +381,7 @@ def save_columnar(df: DataFrame, target: str) -> DataFrame:
     return df.sparkSession.read.parquet(target)
 
 
-def run_film_catalog_extend(spark: SparkSession, base: str) -> DataFrame:
-    film = TableSource(spark, base).film
-    return save_columnar(extend_films(film), work_path(spark, "films-extended"))
-
-
-FILM_CATALOG_EXTEND_SQL = """
-WITH t AS (SELECT * FROM film ORDER BY film_id LIMIT 10), m AS (SELECT MAX(film_id) AS mx FROM film)
-SELECT * FROM film WHERE release_year >= 2008
-UNION ALL
-SELECT m.mx + row_number() OVER (ORDER BY t.film_id) AS film_id, t.title, t.description, CAST(2025 AS SMALLINT) AS release_year,
-       t.language_id, t.original_language_id, t.rental_duration, t.rental_rate, t.length, t.replacement_cost, t.rating,
-       t.special_features, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS last_update
-FROM t, m
-"""
-
-# ---------------------------------------------------------------- sale lines as typed text
+# ---------------------------------------------------------------- typed sale-line text
 
 # Declared schema of sale-line text, read by position.
 SALES_SCHEMA = StructType(
@@ -420,39 +393,13 @@ SALES_SCHEMA = StructType(
         StructField("price", DoubleType(), True),
     ]
 )
+SALES_DATE_FORMAT = "yyyy-MM-dd"
 
 
-def sale_lines(src: TableSource) -> DataFrame:
-    """One sale line per current payment and category: date, film title, category, 1, amount."""
-    facts = payment_category_rows(src.payment, src.rental, src.inventory, src.film, src.film_category, src.category)
-    return facts.join(src.film.select("film_id", "title"), "film_id").select(
-        F.to_date("payment_date").alias("date"),
-        F.col("title").alias("product"),
-        F.col("category_name").alias("category"),
-        F.lit(1).cast(IntegerType()).alias("quantity"),
-        F.col("amount").cast(DoubleType()).alias("price"),
-    )
-
-
-def write_sale_lines(lines: DataFrame, target: str) -> None:
-    """Header text with every field quoted, so commas, quotes and outer spaces survive."""
-    lines.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"').option(
-        "ignoreLeadingWhiteSpace", False
-    ).option("ignoreTrailingWhiteSpace", False).option("dateFormat", "yyyy-MM-dd").csv(target)
-
+def read_sales_text(spark: SparkSession, path: str) -> DataFrame:
+    """Sale lines with a header, read by position with the declared schema and date format."""
+    return read_csv_typed(spark, path, SALES_SCHEMA, date_format=SALES_DATE_FORMAT)
 
-def run_typed_sales_csv_scan(spark: SparkSession, base: str) -> DataFrame:
-    target = work_path(spark, "sale-lines")
-    write_sale_lines(sale_lines(TableSource(spark, base)), target)
-    return read_csv_typed(spark, target, SALES_SCHEMA, date_format="yyyy-MM-dd")
-
-
-TYPED_SALES_CSV_SCAN_SQL = f"""
-WITH {CURRENT_PAYMENTS_CTE}, {CURRENT_RENTALS_CTE}
-SELECT CAST(p.payment_date AS DATE) AS date, f.title AS product, c.name AS category, CAST(1 AS INTEGER) AS quantity,
-       CAST(p.amount AS DOUBLE) AS price
-FROM {CHAIN_FROM}
-"""
 
 # ---------------------------------------------------------------- customer extracts
 
@@ -465,11 +412,6 @@ class ExtractReports:
     combined: DataFrame
 
 
-def write_extract(df: DataFrame, target: str) -> None:
-    """A comma-separated extract with a header line, replacing ``target``."""
-    write_text(df, target, mode="overwrite", header=True)
-
-
 def combine_extracts(spark: SparkSession, paths: list[str], target: str, country: str) -> ExtractReports:
     """Read text extracts (header, all columns text), concatenate them keeping every row, save
     the union as header-less text and report by city, for one country and newest first."""
@@ -488,18 +430,3 @@ def combine_extracts(spark: SparkSession, paths: list[str], target: str, country
     )
 
 
-EXTRACT_REPORT_COUNTRY = "Canada"
-
-
-def run_customer_extract_combine(spark: SparkSession, base: str) -> DataFrame:
-    renter = TableSource(spark, base).renter
-    folder = work_path(spark, "customer-extracts")
-    a, b = os.path.join(folder, "all"), os.path.join(folder, "active")
-    write_extract(renter, a)
-    write_extract(renter.where(F.col("active")), b)
-    return combine_extracts(spark, [a, b], os.path.join(folder, "combined"), EXTRACT_REPORT_COUNTRY).by_city
-
-
-CUSTOMER_EXTRACT_COMBINE_SQL = """
-SELECT city, COUNT(*) AS customers FROM (SELECT city FROM renter UNION ALL SELECT city FROM renter WHERE active) GROUP BY city
-"""

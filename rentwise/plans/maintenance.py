@@ -14,39 +14,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from rentwise.functions.literals import instant, wall_clock
+from rentwise.functions.literals import instant
 from rentwise.operators.global_order import with_global_position
-from rentwise.operators.versions import current_rentals
-from rentwise.plans.ingest import extend_films
-from rentwise.plans.reference_sql import CURRENT_RENTALS_CTE
-from rentwise.session import work_path
 from rentwise.sources.tables import TableSource
 
-# ---------------------------------------------------------------- renewals batch insert
+# ---------------------------------------------------------------- batch inserts
 
-RENEWAL_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
 
+def insert_batch(
+    table: DataFrame,
+    batch: DataFrame,
+    id_col: str,
+    order: list[Column],
+    as_of: dt.datetime,
+    stamp: str = "last_update",
+    defaults: dict[str, Column] | None = None,
+) -> DataFrame:
+    """The rows to insert for ``batch``: consecutive ids after the table's largest, assigned in
+    ``order``; the modification stamp set to ``as_of``; absent columns filled from ``defaults``
+    or null.  Columns come out in the table's order.
 
-def renewal_batch(rental: DataFrame, as_of: dt.datetime = RENEWAL_AS_OF) -> DataFrame:
-    """One renewal per open current rental, ids continuing after the largest stored id.
-
-    The k-th smallest open rental_id gets largest + k; positions come from a distributed global
-    order, so no task holds all open rentals.
+    Positions come from a distributed global order, so no task holds the whole batch.
     """
-    open_now = current_rentals(rental).where(F.col("return_date").isNull())
-    largest = rental.agg(F.max("rental_id").alias("m")).first()["m"] or 0
-    ranked = with_global_position(
-        open_now.select("rental_id", "inventory_id", "customer_id", "staff_id"), [F.col("rental_id")], position="k"
-    )
-    return ranked.select(
-        (F.lit(largest) + F.col("k")).cast(LongType()).alias("rental_id"),
-        wall_clock(as_of).alias("rental_date"),
-        "inventory_id",
-        "customer_id",
-        F.lit(None).cast("timestamp_ntz").alias("return_date"),
-        "staff_id",
-        instant(as_of).alias("last_update"),
-    )
+    largest = table.agg(F.max(id_col).alias("m")).first()["m"] or 0
+    ranked = with_global_position(batch, order, position="_k")
+    ranked = ranked.withColumn(id_col, F.lit(largest) + F.col("_k")).withColumn(stamp, instant(as_of))
+    defaults = defaults or {}
+    cols = []
+    for field in table.schema.fields:
+        if field.name in ranked.columns:
+            value = F.col(field.name)
+        else:
+            value = defaults.get(field.name, F.lit(None))
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return ranked.select(*cols)
 
 
 def append_rows(batch: DataFrame, table_dir: str) -> None:
@@ -54,30 +55,15 @@ def append_rows(batch: DataFrame, table_dir: str) -> None:
     batch.write.mode("append").parquet(table_dir)
 
 
-def run_rental_batch_insert(spark: SparkSession, base: str) -> DataFrame:
-    batch = renewal_batch(TableSource(spark, base).rental)
-    target = work_path(spark, "rental-appends")
-    append_rows(batch, target)
-    return spark.read.parquet(target)
-
-
-RENTAL_BATCH_INSERT_SQL = f"""
-WITH {CURRENT_RENTALS_CTE}, m AS (SELECT MAX(rental_id) AS mx FROM rental)
-SELECT m.mx + row_number() OVER (ORDER BY o.rental_id) AS rental_id, TIMESTAMP '2025-01-01 00:00:00' AS rental_date,
-       o.inventory_id, o.customer_id, CAST(NULL AS TIMESTAMP) AS return_date, o.staff_id,
-       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS last_update
-FROM (SELECT * FROM cur_rent WHERE return_date IS NULL) o, m
-"""
-
-# ---------------------------------------------------------------- derived film text
+# ---------------------------------------------------------------- derived tables
 
 
 def sync_inserts(derived: DataFrame, inserted: DataFrame) -> DataFrame:
-    """Add the id, title and description of inserted rows."""
+    """Add the derived columns of inserted source rows."""
     return derived.unionByName(inserted.select(*derived.columns))
 
 
-def sync_updates(derived: DataFrame, updates: DataFrame, key: str = "film_id") -> DataFrame:
+def sync_updates(derived: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Rewrite rows found by their old key when the key or a tracked column changed.
 
     ``updates`` holds ``old_<key>`` and the new image.  Changes are compared null-safely, so a
@@ -94,39 +80,15 @@ def sync_updates(derived: DataFrame, updates: DataFrame, key: str = "film_id") -
     return kept.unionByName(changed.select(*derived.columns))
 
 
-def sync_deletes(derived: DataFrame, deleted_keys: DataFrame, key: str = "film_id") -> DataFrame:
+def sync_deletes(derived: DataFrame, deleted_keys: DataFrame, key: str) -> DataFrame:
     """Remove rows whose source row was deleted."""
     return derived.join(deleted_keys.select(key), key, "left_anti")
 
 
-def film_text_changes(film: DataFrame, inventory: DataFrame):
-    """The change batch: ten new films, trimmed titles, and films without any copy."""
-    inserts = extend_films(film).where(F.col("release_year") == 2025).select("film_id", "title", "description")
-    updates = film.where(F.col("title") != F.trim(F.col("title"))).select(
-        F.col("film_id").alias("old_film_id"), "film_id", F.trim(F.col("title")).alias("title"), "description"
-    )
-    deletes = film.select("film_id").join(inventory.select("film_id"), "film_id", "left_anti")
-    return inserts, updates, deletes
-
-
-def synced_film_text(film: DataFrame, inventory: DataFrame) -> DataFrame:
-    derived = film.select("film_id", "title", "description")
-    inserts, updates, deletes = film_text_changes(film, inventory)
-    return sync_deletes(sync_updates(sync_inserts(derived, inserts), updates), deletes)
-
+def apply_changes(derived: DataFrame, inserts: DataFrame, updates: DataFrame, deletes: DataFrame, key: str) -> DataFrame:
+    """A derived table after a batch of source inserts, updates and deletes, in that order."""
+    return sync_deletes(sync_updates(sync_inserts(derived, inserts), updates, key), deletes, key)
 
-def run_film_text_sync(spark: SparkSession, base: str) -> DataFrame:
-    s = TableSource(spark, base)
-    return synced_film_text(s.film, s.inventory)
-
-
-FILM_TEXT_SYNC_SQL = """
-WITH t AS (SELECT * FROM film ORDER BY film_id LIMIT 10), m AS (SELECT MAX(film_id) AS mx FROM film),
-ins AS (SELECT m.mx + row_number() OVER (ORDER BY t.film_id) AS film_id, t.title, t.description FROM t, m),
-upd AS (SELECT film_id, CASE WHEN title <> trim(title) THEN trim(title) ELSE title END AS title, description FROM film),
-kept AS (SELECT * FROM upd WHERE film_id IN (SELECT film_id FROM inventory))
-SELECT * FROM kept UNION ALL SELECT * FROM ins
-"""
 
 # ---------------------------------------------------------------- key audits
 
@@ -332,49 +294,32 @@ AUDIT_COLUMN_DOMAINS_SQL = _domain_sql()
 # ---------------------------------------------------------------- reference actions
 
 
-def deleted_rental_ids(rental: DataFrame) -> DataFrame:
-    """Rentals to delete: any stored row returned before it was rented."""
-    return rental.where(F.col("return_date") < F.col("rental_date")).select("rental_id").distinct()
-
-
-def requested_renter_deletions(renter: DataFrame) -> DataFrame:
-    return renter.where(~F.col("active")).select("customer_id")
-
+def set_null_on_delete(child: DataFrame, column: str, deleted_keys: DataFrame) -> DataFrame:
+    """``child`` with ``column`` set to null where it names a deleted parent; every row kept.
 
-def refused_renter_deletions(renter: DataFrame, payment: DataFrame) -> DataFrame:
-    """Renter deletions that the restrict rule refuses: some payment names the renter."""
-    named = payment.select("customer_id").distinct()
-    return requested_renter_deletions(renter).join(named, "customer_id", "left_semi")
-
-
-def renters_after_deletions(renter: DataFrame, payment: DataFrame) -> DataFrame:
-    """Renter without the allowed deletions (requested and not refused)."""
-    allowed = requested_renter_deletions(renter).join(payment.select("customer_id").distinct(), "customer_id", "left_anti")
-    return renter.join(allowed, "customer_id", "left_anti")
-
-
-def payments_after_rental_deletions(payment: DataFrame, rental: DataFrame) -> DataFrame:
-    """Payment with rental_id set to null where it named a deleted rental; every row kept."""
-    gone = deleted_rental_ids(rental).withColumn("_gone", F.lit(True))
-    joined = payment.join(gone, "rental_id", "left")
+    ``deleted_keys`` has one column named like ``column``; it is made distinct before the join
+    so each child row matches at most once.
+    """
+    gone = deleted_keys.select(column).distinct().withColumn("_gone", F.lit(True))
+    joined = child.join(gone, column, "left")
+    dtype = child.schema[column].dataType
     return joined.select(
         *[
-            (F.when(F.col("_gone"), F.lit(None).cast(LongType())).otherwise(F.col("rental_id")).alias("rental_id"))
-            if c == "rental_id"
-            else F.col(c)
-            for c in payment.columns
+            F.when(F.col("_gone"), F.lit(None).cast(dtype)).otherwise(F.col(c)).alias(c) if c == column else F.col(c)
+            for c in child.columns
         ]
     )
 
 
-def run_cascade_key_changes(spark: SparkSession, base: str) -> DataFrame:
-    s = TableSource(spark, base)
-    return payments_after_rental_deletions(s.payment, s.rental)
+def restrict_deletions(requested: DataFrame, key: str, child: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Split requested parent deletions into (refused, allowed): a deletion is refused when any
+    child row names the parent."""
+    named = child.select(F.col(column).alias(key)).where(F.col(key).isNotNull()).distinct()
+    refused = requested.join(named, key, "left_semi")
+    allowed = requested.join(named, key, "left_anti")
+    return refused, allowed
 
 
-CASCADE_KEY_CHANGES_SQL = """
-WITH gone AS (SELECT DISTINCT rental_id FROM rental WHERE return_date < rental_date)
-SELECT p.payment_id, p.customer_id, p.staff_id, CASE WHEN g.rental_id IS NULL THEN p.rental_id END AS rental_id,
-       p.amount, p.payment_date, p.last_update
-FROM payment p LEFT JOIN gone g ON g.rental_id = p.rental_id
-"""
+def delete_rows(parent: DataFrame, allowed: DataFrame, key: str) -> DataFrame:
+    """``parent`` without the rows whose key is in ``allowed``."""
+    return parent.join(allowed.select(key), key, "left_anti")

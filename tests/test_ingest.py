@@ -15,12 +15,9 @@ SQL_CASES = [
     (ingest.run_lastmodified_merge_import, ingest.LASTMODIFIED_MERGE_IMPORT_SQL),
     (ingest.run_payment_latest_versions, ingest.PAYMENT_LATEST_VERSIONS_SQL),
     (ingest.run_source_catalog_listing, ingest.SOURCE_CATALOG_LISTING_SQL),
-    (ingest.run_film_catalog_extend, ingest.FILM_CATALOG_EXTEND_SQL),
-    (ingest.run_typed_sales_csv_scan, ingest.TYPED_SALES_CSV_SCAN_SQL),
-    (ingest.run_customer_extract_combine, ingest.CUSTOMER_EXTRACT_COMBINE_SQL),
-    (ingest.run_table_full_import, "SELECT * FROM payment"),
-    (ingest.run_parallel_range_import, "SELECT * FROM payment"),
-    (ingest.run_incremental_append_import, "SELECT * FROM payment"),
+    (ingest.run_table_full_import, ingest.PAYMENT_ROWS_SQL),
+    (ingest.run_parallel_range_import, ingest.PAYMENT_ROWS_SQL),
+    (ingest.run_incremental_append_import, ingest.PAYMENT_ROWS_SQL),
 ]
 
 
@@ -100,3 +97,34 @@ def test_whole_schema_manifest(spark, small_dir, duck_small):
         assert manifest[t]["object_kind"] == "table"
         assert manifest[t]["row_count"] == duck_rows(duck_small, f"SELECT COUNT(*) FROM {t}")[0][0]
     assert sum(1 for r in manifest.values() if r["object_kind"] == "view") == 7
+
+
+def test_sales_text_round_trip(spark, scratch):
+    import datetime as dt
+
+    from rentwise.sources.text import write_text
+
+    # made-up sale lines: a title with a comma, quotes and outer spaces
+    rows = [(dt.date(2024, 2, 29), ' Say "Hi", Bob ', "Drama", 1, 2.99), (dt.date(2021, 1, 1), "Plain", "Comedy", 3, 0.0)]
+    df = spark.createDataFrame(rows, ingest.SALES_SCHEMA)
+    path = os.path.join(scratch, "sales")
+    write_text(df, path, header=True)
+    assert sorted(tuple(r) for r in ingest.read_sales_text(spark, path).collect()) == sorted(rows)
+
+
+def test_combine_extracts_keeps_repeats_and_text(spark, scratch):
+    from rentwise.sources.text import write_text
+
+    # made-up customer rows: quoted commas, an outer space in a city and a null email
+    a = spark.createDataFrame(
+        [("1", "Ann", "Oslo", "Norway", "2021-01-01", None), ("2", "Bo, Jr.", " Oslo", "Norway", "2022-05-01", "b@x")],
+        "customer_id string, name string, city string, country string, create_date string, email string",
+    )
+    pa, pb = os.path.join(scratch, "a"), os.path.join(scratch, "b")
+    write_text(a, pa, header=True)
+    write_text(a.where("customer_id = '1'"), pb, header=True)
+    rep = ingest.combine_extracts(spark, [pa, pb], os.path.join(scratch, "c"), "Norway")
+    assert sorted(tuple(r) for r in rep.by_city.collect()) == [(" Oslo", 1), ("Oslo", 2)]
+    assert rep.of_country.count() == 3
+    assert [r["customer_id"] for r in rep.newest_first.collect()] == ["2", "1", "1"]
+    assert sorted(tuple(r) for r in rep.combined.collect())[0] == ("1", "Ann", "Oslo", "Norway", "2021-01-01", None)

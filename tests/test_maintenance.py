@@ -6,12 +6,9 @@ from rentwise.plans import maintenance as mt
 from rentwise.sources.tables import TableSource
 
 CASES = [
-    (mt.run_rental_batch_insert, mt.RENTAL_BATCH_INSERT_SQL),
-    (mt.run_film_text_sync, mt.FILM_TEXT_SYNC_SQL),
     (mt.run_audit_primary_keys, mt.AUDIT_PRIMARY_KEYS_SQL),
     (mt.run_audit_orphan_references, mt.AUDIT_ORPHAN_REFERENCES_SQL),
     (mt.run_audit_column_domains, mt.AUDIT_COLUMN_DOMAINS_SQL),
-    (mt.run_cascade_key_changes, mt.CASCADE_KEY_CHANGES_SQL),
 ]
 
 
@@ -31,14 +28,14 @@ def test_sync_updates_counts_null_changes(spark):
         [(1, 1, "a", "now set"), (2, 2, "b", None), (3, 3, "c", "y")],
         "old_film_id long, film_id long, title string, description string",
     )
-    got = sorted(tuple(r) for r in mt.sync_updates(derived, updates).collect())
+    got = sorted(tuple(r) for r in mt.sync_updates(derived, updates, "film_id").collect())
     assert got == [(1, "a", "now set"), (2, "b", None), (3, "c", "y")]
 
 
 def test_sync_updates_moves_key(spark):
     derived = spark.createDataFrame([(1, "a", None)], "film_id long, title string, description string")
     updates = spark.createDataFrame([(1, 9, "a", None)], "old_film_id long, film_id long, title string, description string")
-    assert [tuple(r) for r in mt.sync_updates(derived, updates).collect()] == [(9, "a", None)]
+    assert [tuple(r) for r in mt.sync_updates(derived, updates, "film_id").collect()] == [(9, "a", None)]
 
 
 def test_set_rule_treats_empty_as_empty_set(spark):
@@ -47,19 +44,26 @@ def test_set_rule_treats_empty_as_empty_set(spark):
     assert got == [False, False, True, True, False]
 
 
-def test_refused_and_allowed_renter_deletions(spark, small_dir):
-    s = TableSource(spark, small_dir)
-    refused = mt.refused_renter_deletions(s.renter, s.payment)
-    after = mt.renters_after_deletions(s.renter, s.payment)
-    requested = mt.requested_renter_deletions(s.renter).count()
-    assert s.renter.count() - after.count() == requested - refused.count()
-    assert refused.join(after, "customer_id", "left_anti").count() == 0
-
-
-def test_cascade_keeps_row_count(spark, small_dir):
-    s = TableSource(spark, small_dir)
-    out = mt.payments_after_rental_deletions(s.payment, s.rental)
-    assert out.count() == s.payment.count()
-    gone = {r[0] for r in mt.deleted_rental_ids(s.rental).collect()}
-    assert all(r["rental_id"] not in gone for r in out.where(F.col("rental_id").isNotNull()).collect())
-    assert sorted(spark_rows(out.drop("rental_id"))) == sorted(spark_rows(s.payment.drop("rental_id")))
+def test_restrict_and_set_null(spark):
+    # made-up parents and children: renter 2 is named by a payment, 3 is not; rental 10 is deleted
+    renter = spark.createDataFrame([(1, True), (2, False), (3, False)], "customer_id long, active boolean")
+    payment = spark.createDataFrame(
+        [(100, 2, 10), (101, 1, 11), (102, 1, None), (100, 2, 10)], "payment_id long, customer_id long, rental_id long"
+    )
+    requested = renter.where("NOT active").select("customer_id")
+    refused, allowed = mt.restrict_deletions(requested, "customer_id", payment, "customer_id")
+    assert [r[0] for r in refused.collect()] == [2] and [r[0] for r in allowed.collect()] == [3]
+    assert sorted(r[0] for r in mt.delete_rows(renter, allowed, "customer_id").collect()) == [1, 2]
+    gone = spark.createDataFrame([(10,), (10,)], "rental_id long")
+    out = sorted(tuple(r) for r in mt.set_null_on_delete(payment, "rental_id", gone).collect())
+    assert out == [(100, 2, None), (100, 2, None), (101, 1, 11), (102, 1, None)]
+
+
+def test_insert_batch_continues_ids(spark):
+    import datetime as dt
+
+    table = spark.createDataFrame([(5, "a"), (9, "b")], "id long, v string")
+    batch = spark.createDataFrame([(30, "y"), (20, "x")], "src long, v string")
+    rows = mt.insert_batch(table.withColumn("last_update", F.current_timestamp()), batch, "id", [F.col("src")], dt.datetime(2025, 1, 1))
+    got = sorted((r["id"], r["v"]) for r in rows.collect())
+    assert got == [(10, "x"), (11, "y")]
