@@ -473,9 +473,13 @@ def run_monthly_rewards_report(spark: SparkSession, base: str) -> DataFrame:
     return rewards_report(src.payment, src.renter)
 
 
-def rewardee_count(rewardees: DataFrame) -> int:
-    """The number of rewardees, as the report states it."""
-    return rewardees.count()
+def rewardee_count(rewardees: DataFrame) -> DataFrame:
+    """One row: the number of rewardees the report selects."""
+    return rewardees.agg(F.count(F.lit(1)).alias("rewardees"))
+
+
+def run_monthly_rewardee_count(spark: SparkSession, base: str) -> DataFrame:
+    return rewardee_count(run_monthly_rewards_report(spark, base))
 
 
 MONTHLY_REWARDS_REPORT_SQL = f"""
@@ -486,6 +490,8 @@ q AS (SELECT customer_id FROM cur_pay
 SELECT r.* FROM renter r WHERE r.customer_id IN (SELECT customer_id FROM q)
 """
 
+MONTHLY_REWARDEE_COUNT_SQL = f"SELECT COUNT(*) AS rewardees FROM ({MONTHLY_REWARDS_REPORT_SQL}) t"
+
 # ---------------------------------------------------------------- a quick look
 
 

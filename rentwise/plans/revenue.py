@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.functions import MONEY, divide_half_up, full_name, money_sum, month_key
-from rentwise.operators.chain import film_categories, paid_rentals, payment_category_rows
+from rentwise.operators.chain import (
+    film_categories,
+    paid_rentals,
+    payment_category_rows,
+    payment_category_rows_broadcast,
+    payment_category_rows_dimension_first,
+)
 from rentwise.operators.versions import current_payments, current_rentals
 from rentwise.plans.reference_sql import CHAIN_FROM, CURRENT_PAYMENTS_CTE, CURRENT_RENTALS_CTE, half_up
 from rentwise.sources.tables import TableSource
@@ -121,6 +127,20 @@ def run_payment_category_facts(spark: SparkSession, base: str) -> DataFrame:
     return payment_category_rows(src.payment, src.rental, src.inventory, src.film, src.film_category, src.category)
 
 
+def run_payment_category_facts_dimension_first(spark: SparkSession, base: str) -> DataFrame:
+    """The same rows as the chain, written from the category end towards the payments."""
+    src = TableSource(spark, base)
+    return payment_category_rows_dimension_first(
+        src.payment, src.rental, src.inventory, src.film, src.film_category, src.category
+    )
+
+
+def run_payment_category_facts_broadcast(spark: SparkSession, base: str) -> DataFrame:
+    """The same rows with the catalogue dimension broadcast when its counted size allows."""
+    src = TableSource(spark, base)
+    return payment_category_rows_broadcast(src.payment, src.rental, src.inventory, src.film, src.film_category, src.category)
+
+
 PAYMENT_CATEGORY_FACTS_SQL = f"""
 WITH {CURRENT_PAYMENTS_CTE}, {CURRENT_RENTALS_CTE}
 SELECT p.payment_id, p.customer_id, p.amount, p.payment_date, p.rental_id, i.inventory_id,

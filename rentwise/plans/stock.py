@@ -60,6 +60,28 @@ SELECT inventory_id, film_id, store_id FROM inventory WHERE inventory_id IN (SEL
 """
 
 
+def film_stock_counts(inventory: DataFrame, rental: DataFrame) -> DataFrame:
+    """Copies in stock and out per film and store (the counts the stock routines return)."""
+    flagged = _open_copy_ids(rental).withColumn("_out", F.lit(1))
+    copies = inventory.select("inventory_id", "film_id", "store_id").join(flagged, "inventory_id", "left")
+    return copies.groupBy("film_id", "store_id").agg(
+        F.count_if(F.col("_out").isNull()).alias("copies_in_stock"),
+        F.count_if(F.col("_out").isNotNull()).alias("copies_out"),
+    )
+
+
+def run_film_stock_counts(spark: SparkSession, base: str) -> DataFrame:
+    s = TableSource(spark, base)
+    return film_stock_counts(s.inventory, s.rental)
+
+
+FILM_STOCK_COUNTS_SQL = f"""{_OPEN_IDS}
+SELECT i.film_id, i.store_id, COUNT(*) FILTER (WHERE o.inventory_id IS NULL) AS copies_in_stock,
+       COUNT(*) FILTER (WHERE o.inventory_id IS NOT NULL) AS copies_out
+FROM inventory i LEFT JOIN o ON o.inventory_id = i.inventory_id GROUP BY 1, 2
+"""
+
+
 def inventory_in_stock(inventory: DataFrame, rental: DataFrame) -> DataFrame:
     """Every copy with ``in_stock`` = no current rental of it is open."""
     flagged = _open_copy_ids(rental).withColumn("_out", F.lit(True))

@@ -24,6 +24,7 @@ from rentwise.plans import customers as cu
         (cu.run_country_revenue, cu.COUNTRY_REVENUE_SQL, True),
         (cu.run_customer_payment_summary, cu.CUSTOMER_PAYMENT_SUMMARY_SQL, True),
         (cu.run_monthly_rewards_report, cu.MONTHLY_REWARDS_REPORT_SQL, False),
+        (cu.run_monthly_rewardee_count, cu.MONTHLY_REWARDEE_COUNT_SQL, False),
     ],
 )
 def test_customer_reports_match_sql(spark, small_dir, duck_small, run, sql, ordered):

@@ -59,3 +59,8 @@ def test_film_dimension(spark, small_dir, duck_small):
 def test_odd_tables_monthly_revenue(spark, odd_dir, duck_odd):
     df = revenue.run_monthly_revenue_by_category(spark, odd_dir)
     assert_same_rows(df, duck_odd, revenue.MONTHLY_REVENUE_BY_CATEGORY_SQL)
+
+
+def test_join_order_variants_match_sql(spark, small_dir, duck_small):
+    assert_same_rows(revenue.run_payment_category_facts_dimension_first(spark, small_dir), duck_small, revenue.PAYMENT_CATEGORY_FACTS_SQL)
+    assert_same_rows(revenue.run_payment_category_facts_broadcast(spark, small_dir), duck_small, revenue.PAYMENT_CATEGORY_FACTS_SQL)

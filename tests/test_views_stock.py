@@ -14,6 +14,7 @@ CASES = [
     (stock.run_inventory_in_stock, stock.INVENTORY_IN_STOCK_SQL),
     (stock.run_inventory_holder, stock.INVENTORY_HOLDER_SQL),
     (stock.run_customer_balance, stock.CUSTOMER_BALANCE_SQL),
+    (stock.run_film_stock_counts, stock.FILM_STOCK_COUNTS_SQL),
 ]
 
 
