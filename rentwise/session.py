@@ -65,3 +65,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared work folder for one run of a job."""
     root = checkpoint_root(spark)
     return os.path.join(root, "rentwise-work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def partitions_for_rows(rows: int, rows_per_partition: int = 500_000) -> int:
+    """Partitions for ``rows`` rows of model input: enough for the data, no more.
+
+    Iterative fitting runs one Spark job per iteration over every partition, so idle
+    partitions of a small input cost time while large inputs still spread over many tasks.
+    """
+    return max(1, -(-rows // rows_per_partition))
