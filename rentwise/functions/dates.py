@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 
 def month_key(ts: Column | str) -> Column:
-    """``yyyy-MM`` of a wall-clock timestamp."""
-    return F.date_format(F.col(ts) if isinstance(ts, str) else ts, "yyyy-MM")
+    """``yyyy-MM`` of a wall-clock timestamp.
+
+    Built from the year and month fields directly, so no time-zone conversion takes part and
+    the label is the same whatever the session's time zone.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.concat(F.lpad(F.year(c).cast("string"), 4, "0"), F.lit("-"), F.lpad(F.month(c).cast("string"), 2, "0"))
 
 
 def days_between(end: Column | str, start: Column | str) -> Column:
