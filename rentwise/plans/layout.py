@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rentwise.functions import month_key
 from rentwise.functions.literals import wall_clock
 from rentwise.operators.chain import copy_categories, paid_rentals
+from rentwise.operators.skew import salted_lookup_join
 from rentwise.operators.versions import current_payments, current_rentals
 from rentwise.plans.reference_sql import CURRENT_PAYMENTS_CTE, CURRENT_RENTALS_CTE
 from rentwise.session import checkpoint_root, work_path
@@ -189,16 +190,16 @@ def flattened_payment_rows(src: TableSource) -> DataFrame:
     """The payment-to-category rows with film title, customer country and year_month.
 
     Title travels in the copy dimension, so the fact rows meet the catalogue in one join on
-    inventory_id; the country join is left outer (a missing customer gives null) and a hot
-    customer's rows are split across tasks by adaptive skew handling.
+    inventory_id.  The country join is left outer (a missing customer gives null) and salted
+    for frequent customers, so a customer holding a large share of the payments is spread over
+    many tasks.
     """
     pays = current_payments(src.payment).select("payment_id", "customer_id", "amount", "payment_date", "rental_id")
     facts = paid_rentals(pays, current_rentals(src.rental))
     dim = copy_categories(src.inventory, src.film, src.film_category, src.category, film_columns=("title",))
     countries = src.renter.select("customer_id", "country")
     return (
-        facts.join(dim, "inventory_id")
-        .join(countries, "customer_id", "left")
+        salted_lookup_join(facts.join(dim, "inventory_id"), countries, "customer_id", ["payment_id"], how="left")
         .select(
             "payment_id",
             "customer_id",
