@@ -18,6 +18,7 @@ from pyspark.sql.types import DecimalType, DoubleType
 
 from rentwise.functions import MONEY, days_between, divide_half_up, full_name, money_sum, month_key
 from rentwise.functions.dates import previous_month_bounds
+from rentwise.functions.literals import wall_clock
 from rentwise.operators.global_order import with_global_position
 from rentwise.operators.versions import current_payments, current_rentals, latest_versions
 from rentwise.plans.reference_sql import CURRENT_PAYMENTS_CTE, CURRENT_RENTALS_CTE, half_up
@@ -457,8 +458,10 @@ def rewards_report(
     if min_count == 0 or min_amount == 0:
         raise ValueError("rewards_report: minimum count and minimum amount must be non-zero")
     first, last = previous_month_bounds(as_of)
-    day = F.to_date("payment_date")
-    in_month = day.between(F.lit(first), F.lit(last))
+    # whole wall-clock days first..last as a half-open range, so the scan can use it
+    start = dt.datetime.combine(first, dt.time())
+    end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
+    in_month = (F.col("payment_date") >= wall_clock(start)) & (F.col("payment_date") < wall_clock(end))
     pays = current_payments_where(payment, in_month)
     qualifying = (
         pays.groupBy("customer_id")
