@@ -30,3 +30,9 @@ def previous_month_bounds(as_of: dt.date) -> tuple[dt.date, dt.date]:
     first_this = as_of.replace(day=1)
     last_prev = first_this - dt.timedelta(days=1)
     return last_prev.replace(day=1), last_prev
+
+
+def parse_date(text: Column | str, pattern: str = "yyyy-M-dd") -> Column:
+    """A date from text in ``pattern``; the default accepts an unpadded month (2024-7-01)."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.to_date(c, pattern)

@@ -39,6 +39,19 @@ def new_table_name(spark: SparkSession, prefix: str) -> str:
     return f"{work_database(spark)}.{prefix}_{uuid.uuid4().hex[:10]}"
 
 
+# ---------------------------------------------------------------- partition balance
+
+
+def rebalance(df: DataFrame, partitions: int) -> DataFrame:
+    """Spread rows evenly over ``partitions`` partitions (a round-robin shuffle)."""
+    return df.repartition(partitions)
+
+
+def partition_counts(df: DataFrame) -> DataFrame:
+    """Rows per partition of ``df``, as it is partitioned now: ``partition_id, rows``."""
+    return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 # ---------------------------------------------------------------- month folders
 
 

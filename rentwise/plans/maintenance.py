@@ -323,3 +323,16 @@ def restrict_deletions(requested: DataFrame, key: str, child: DataFrame, column:
 def delete_rows(parent: DataFrame, allowed: DataFrame, key: str) -> DataFrame:
     """``parent`` without the rows whose key is in ``allowed``."""
     return parent.join(allowed.select(key), key, "left_anti")
+
+
+def cascade_key_updates(child: DataFrame, column: str, key_changes: DataFrame) -> DataFrame:
+    """``child`` with ``column`` rewritten from a parent's old key to its new key.
+
+    ``key_changes`` has ``old_key`` and ``new_key`` with at most one row per old key; rows whose
+    value names no changed parent are unchanged.  Every child row is kept.
+    """
+    changes = key_changes.select(F.col("old_key").alias(column), F.col("new_key").alias("_new"))
+    joined = child.join(changes, column, "left")
+    return joined.select(
+        *[F.coalesce(F.col("_new"), F.col(c)).alias(c) if c == column else F.col(c) for c in child.columns]
+    )

@@ -37,3 +37,41 @@ def test_latest_versions_picks_newest_and_keeps_columns(spark):
     again = latest_versions(latest_versions(df, "id"), "id")
     assert sorted(spark_rows(again)) == sorted(spark_rows(latest_versions(df, "id")))
     assert latest_versions(df.where(F.lit(False)), "id").count() == 0
+
+
+def test_sql_over_named_frames(spark):
+    from rentwise.sources.sql import sql_over
+
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "id long, v string")
+    b = spark.createDataFrame([(1, 10.0), (1, 5.0), (3, 1.0)], "id long, amount double")
+    # a comma join with its keys in WHERE becomes an inner equi-join
+    out = sql_over(spark, "SELECT a.id, v, SUM(amount) AS s FROM {a} a, {b} b WHERE a.id = b.id GROUP BY a.id, v", a=a, b=b)
+    assert [tuple(r) for r in out.collect()] == [(1, "x", 15.0)]
+
+
+def test_cascade_key_updates(spark):
+    from rentwise.plans.maintenance import cascade_key_updates
+
+    child = spark.createDataFrame([(1, 10), (2, 11), (3, None), (4, 10)], "id long, parent long")
+    changes = spark.createDataFrame([(10, 100)], "old_key long, new_key long")
+    got = sorted(tuple(r) for r in cascade_key_updates(child, "parent", changes).collect())
+    assert got == [(1, 100), (2, 11), (3, None), (4, 100)]
+
+
+def test_rebalance_and_partition_counts(spark):
+    from rentwise.plans.layout import partition_counts, rebalance
+
+    df = rebalance(spark.range(1000), 7)
+    counts = [r["rows"] for r in partition_counts(df).collect()]
+    assert len(counts) == 7 and sum(counts) == 1000 and max(counts) - min(counts) <= 7
+
+
+def test_parse_date_with_unpadded_month(spark):
+    import datetime as dt
+
+    from rentwise.functions.dates import parse_date, previous_month_bounds
+
+    df = spark.createDataFrame([("2024-7-01",), ("2024-12-31",)], "t string")
+    assert [r[0] for r in df.select(parse_date("t")).collect()] == [dt.date(2024, 7, 1), dt.date(2024, 12, 31)]
+    assert previous_month_bounds(dt.date(2025, 1, 15)) == (dt.date(2024, 12, 1), dt.date(2024, 12, 31))
+    assert previous_month_bounds(dt.date(2024, 3, 31)) == (dt.date(2024, 2, 1), dt.date(2024, 2, 29))
