@@ -32,8 +32,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a path every executor can reach (HDFS, S3, ...).  When the
-    session names none, as in a local test, a fresh private folder is created and set.
+    On a cluster this must be a path every executor can reach (HDFS, S3, ...) and a session
+    without one is refused.  A local session that names none gets a fresh private folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -41,6 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rsplit("/", 1)[0] if _looks_generated(current) else current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach (HDFS, S3, ...)")
+        # a single-machine session: a private folder on this machine is shared by all tasks
         configured = tempfile.mkdtemp(prefix="rentwise-checkpoints-")
     sc.setCheckpointDir(configured)
     return configured
