@@ -98,16 +98,22 @@ def write_store_layout(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").partitionBy("store_id").parquet(path)
 
 
-def folder_counts(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """Rows per folder of a layout; only the folder column is read."""
-    return spark.read.parquet(path).groupBy(column).agg(F.count(F.lit(1)).alias("rental_count"))
+def folder_counts(spark: SparkSession, path: str, column: str, schema=None) -> DataFrame:
+    """Rows per folder of a layout; only the folder column is read.
+
+    Given the written ``schema``, the folder column keeps its type instead of the one guessed
+    from folder names.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).groupBy(column).agg(F.count(F.lit(1)).alias("rental_count"))
 
 
 def run_rentals_store_layout(spark: SparkSession, base: str) -> DataFrame:
     s = TableSource(spark, base)
     path = work_path(spark, "rentals-by-store")
-    write_store_layout(rentals_with_store(s.rental, s.inventory), path)
-    return folder_counts(spark, path, "store_id").orderBy(F.col("store_id").asc_nulls_last())
+    rows = rentals_with_store(s.rental, s.inventory)
+    write_store_layout(rows, path)
+    return folder_counts(spark, path, "store_id", rows.schema).orderBy(F.col("store_id").asc_nulls_last())
 
 
 RENTALS_STORE_LAYOUT_SQL = f"""
