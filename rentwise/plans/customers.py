@@ -22,6 +22,7 @@ from rentwise.functions.literals import wall_clock
 from rentwise.operators.global_order import with_global_position
 from rentwise.operators.versions import current_payments, current_rentals, latest_versions
 from rentwise.plans.reference_sql import CURRENT_PAYMENTS_CTE, CURRENT_RENTALS_CTE, half_up
+from rentwise.sources.catalog import catalog_tables, replace_table
 from rentwise.sources.tables import ALL_TABLES, TableSource
 
 CLV_COLUMNS = [
@@ -383,7 +384,10 @@ def country_revenue(src: TableSource) -> DataFrame:
 
 
 def run_country_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return country_revenue(TableSource(spark, base))
+    """Country revenue, replacing the ``country_revenue`` table of the work database."""
+    return replace_table(country_revenue(TableSource(spark, base)), "country_revenue").orderBy(
+        F.col("total_revenue").desc(), F.col("country")
+    )
 
 
 COUNTRY_REVENUE_SQL = f"""
@@ -412,8 +416,14 @@ def customer_payment_summary(renter: DataFrame, payments: DataFrame) -> DataFram
 
 
 def run_customer_payment_summary(spark: SparkSession, base: str) -> DataFrame:
-    src = TableSource(spark, base)
-    return customer_payment_summary(src.renter, current_payments(src.payment))
+    """Read renter and payment through the catalogue, replace the ``customer_payment_summary``
+    table with the summary and return it.  ``rentwise.sources.jdbc`` offers the same two steps
+    against an external database."""
+    tables = catalog_tables(spark, base, ["renter", "payment"])
+    summary = customer_payment_summary(tables["renter"], current_payments(tables["payment"]))
+    return replace_table(summary, "customer_payment_summary").orderBy(
+        F.col("total_spent").desc_nulls_last(), F.col("customer_id")
+    )
 
 
 CUSTOMER_PAYMENT_SUMMARY_SQL = f"""

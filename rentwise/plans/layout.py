@@ -22,19 +22,10 @@ from rentwise.operators.chain import copy_categories, paid_rentals
 from rentwise.operators.skew import salted_lookup_join
 from rentwise.operators.versions import current_payments, current_rentals
 from rentwise.plans.reference_sql import CURRENT_PAYMENTS_CTE, CURRENT_RENTALS_CTE
-from rentwise.session import checkpoint_root, work_path
+from rentwise.session import work_path
+from rentwise.sources.catalog import work_database
 from rentwise.sources.tables import TableSource
 
-WORK_DATABASE = "rentwise_work"
-
-
-def work_database(spark: SparkSession) -> str:
-    """A database for this library's tables, located under the shared checkpoint folder."""
-    location = os.path.join(checkpoint_root(spark), "rentwise-warehouse")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} LOCATION '{location}'")
-    return WORK_DATABASE
-
-
 def new_table_name(spark: SparkSession, prefix: str) -> str:
     return f"{work_database(spark)}.{prefix}_{uuid.uuid4().hex[:10]}"
 

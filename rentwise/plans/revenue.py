@@ -23,7 +23,9 @@ from rentwise.operators.chain import (
 )
 from rentwise.operators.versions import current_payments, current_rentals
 from rentwise.plans.reference_sql import CHAIN_FROM, CURRENT_PAYMENTS_CTE, CURRENT_RENTALS_CTE, half_up
+from rentwise.session import work_path
 from rentwise.sources.tables import TableSource
+from rentwise.sources.text import write_single_csv
 
 
 def _paid_copies(src: TableSource) -> DataFrame:
@@ -213,7 +215,10 @@ def category_sales_summary(src: TableSource) -> DataFrame:
 
 
 def run_category_sales_summary(spark: SparkSession, base: str) -> DataFrame:
-    return category_sales_summary(TableSource(spark, base))
+    """The summary, also saved as one text file with a header (one row per category)."""
+    summary = category_sales_summary(TableSource(spark, base))
+    write_single_csv(summary, work_path(spark, "category-sales-summary"))
+    return summary
 
 
 CATEGORY_SALES_SUMMARY_SQL = f"""
@@ -243,7 +248,14 @@ def film_sales_summary(src: TableSource) -> DataFrame:
 
 
 def run_film_sales_summary(spark: SparkSession, base: str) -> DataFrame:
-    return film_sales_summary(TableSource(spark, base))
+    """The summary, also saved as one text file with a header.
+
+    The single file is written by one task after a parallel sort; it is meant for a report
+    that a person opens, so its size is that of the film catalogue.
+    """
+    summary = film_sales_summary(TableSource(spark, base))
+    write_single_csv(summary, work_path(spark, "film-sales-summary"))
+    return summary
 
 
 FILM_SALES_SUMMARY_SQL = f"""

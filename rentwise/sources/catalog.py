@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -26,3 +29,36 @@ def column_listing(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
         for i, field in enumerate(df.schema.fields, start=1)
     ]
     return spark.createDataFrame(rows, CATALOG_SCHEMA)
+
+
+WORK_DATABASE = "rentwise_work"
+
+
+def work_database(spark: SparkSession) -> str:
+    """A catalogue database for this library's tables, located under the shared checkpoint folder."""
+    from rentwise.session import checkpoint_root
+
+    location = os.path.join(checkpoint_root(spark), "rentwise-warehouse")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} LOCATION '{location}'")
+    return WORK_DATABASE
+
+
+def catalog_tables(spark: SparkSession, base: str, names: list[str]) -> dict[str, DataFrame]:
+    """The Parquet tables of ``base`` registered in the catalogue (as external tables over the
+    files, created once) and read through it."""
+    db = work_database(spark)
+    tag = hashlib.sha1(base.encode()).hexdigest()[:10]
+    out = {}
+    for name in names:
+        table = f"{db}.src_{name}_{tag}"
+        path = os.path.join(base, f"{name}.parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+        out[name] = spark.table(table)
+    return out
+
+
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace the catalogue table ``name`` of the work database with ``df``; returns the table."""
+    table = f"{work_database(df.sparkSession)}.{name}"
+    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    return df.sparkSession.table(table)
