@@ -19,7 +19,13 @@ from rentwise.functions import MONEY, money_sum, month_key
 from rentwise.operators.chain import copy_categories
 from rentwise.operators.versions import current_rentals
 from rentwise.streaming.files import landing_stream
-from rentwise.streaming.versions import capture_changes, read_batch_folders, write_batch_folder
+from rentwise.streaming.versions import (
+    capture_changes,
+    compact_folders,
+    compact_versions,
+    read_batch_folders,
+    write_batch_folder,
+)
 
 
 def _run(spark, landing, schema, checkpoint, state, to_contributions, files_per_batch):
@@ -124,3 +130,14 @@ def monthly_category_revenue(spark: SparkSession, state: str) -> DataFrame:
         .select("year_month", "category_name", "total_revenue")
         .orderBy(F.col("year_month"), F.col("total_revenue").desc(), F.col("category_name"))
     )
+
+
+def compact_state(spark: SparkSession, state: str, keys: list[str]) -> None:
+    """Fold the stored versions and the contributions of a totals stream into snapshots, so
+    later batches and reports read one snapshot plus the batches after it."""
+    compact_versions(spark, os.path.join(state, "versions"), "payment_id", "last_update")
+    compact_folders(
+        spark,
+        os.path.join(state, "contributions"),
+        lambda rows: rows.groupBy(*keys).agg(F.sum("d_count").alias("d_count"), F.sum("d_amount").alias("d_amount")),
+    )

@@ -2,7 +2,8 @@
 
 The stream stores, per micro-batch, only the versions that beat what earlier batches stored;
 the current table is the newest version per key over those folders (merge on read), and
-:func:`compact` folds them into one snapshot when the folder count grows.  A late, older
+:func:`compact` folds them into one snapshot when the folder count grows; later batches and
+reads start from that snapshot.  A late, older
 version never becomes current, a replayed batch rewrites its own folder, and nothing is
 deleted.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rentwise.streaming.files import landing_stream
-from rentwise.streaming.versions import capture_changes, stored_versions
+from rentwise.streaming.versions import capture_changes, compact_versions, stored_versions
 
 
 def stream_upsert(
@@ -49,7 +50,7 @@ def current_table(spark: SparkSession, target: str, key: str, stamp: str = "last
     return stored_versions(spark, os.path.join(target, "versions"), key, stamp)
 
 
-def compact(spark: SparkSession, target: str, key: str, snapshot: str, stamp: str = "last_update") -> DataFrame:
-    """Write the current table as one snapshot at ``snapshot`` and return it."""
-    current_table(spark, target, key, stamp).write.mode("overwrite").parquet(snapshot)
-    return spark.read.parquet(snapshot)
+def compact(spark: SparkSession, target: str, key: str, stamp: str = "last_update") -> int | None:
+    """Fold the stored batches into one snapshot of the current table; later batches and
+    reads start from it.  Returns the last batch folded in."""
+    return compact_versions(spark, os.path.join(target, "versions"), key, stamp)

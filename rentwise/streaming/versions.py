@@ -9,38 +9,88 @@ Everything a batch writes is a pure function of the batch and of earlier batches
 a batch replayed after a failure rewrites the same folders with the same rows.  The work per
 batch is proportional to the batch: the stored versions are read through a key-range filter
 (pruned by Parquet statistics when keys grow over time) and a semi join on the batch's keys.
+
+Batch folders accumulate; :func:`compact_folders` folds those up to a batch into one snapshot
+(in a folder whose name starts with ``_``, which partition discovery skips) and records a
+pointer, after which readers combine the snapshot with the later batch folders only.  Nothing
+is deleted.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from rentwise.operators.versions import latest_versions
 
 BATCH_COLUMN = "batch_id"
+_POINTER_SCHEMA = StructType([StructField("upto", LongType(), False), StructField("path", StringType(), False)])
 
 
-def _stored_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+def _pointer(spark: SparkSession, root: str):
     try:
-        stored = spark.read.parquet(root)
+        return spark.read.parquet(os.path.join(root, "_pointer")).first()
     except AnalysisException:
         return None
-    return stored.where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
 
 
-def stored_versions(spark: SparkSession, versions_root: str, key: str, stamp: str, before_batch: int | None = None) -> DataFrame | None:
-    """Newest stored version per key, optionally only from batches before ``before_batch``."""
+def read_folders(spark: SparkSession, root: str, before_batch: int | None = None) -> DataFrame | None:
+    """Rows of the batch folders under ``root`` (those before ``before_batch`` if given),
+    starting from the newest compacted snapshot when there is one."""
+    pointer = _pointer(spark, root)
     try:
-        stored = spark.read.parquet(versions_root)
+        batches = spark.read.parquet(root)
     except AnalysisException:
+        batches = None
+    if batches is not None:
+        if pointer is not None:
+            batches = batches.where(F.col(BATCH_COLUMN) > pointer["upto"])
+        if before_batch is not None:
+            batches = batches.where(F.col(BATCH_COLUMN) < before_batch)
+        batches = batches.drop(BATCH_COLUMN)
+    if pointer is None or (before_batch is not None and before_batch <= pointer["upto"]):
+        return batches
+    snapshot = spark.read.parquet(pointer["path"])
+    return snapshot if batches is None else snapshot.unionByName(batches)
+
+
+def compact_folders(spark: SparkSession, root: str, fold: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Write ``fold`` of every stored row as one snapshot and point readers at it.
+
+    Returns the last batch id folded in, or None when there is nothing to fold.
+    """
+    try:
+        upto = spark.read.parquet(root).agg(F.max(BATCH_COLUMN).alias("m")).first()["m"]
+    except AnalysisException:
+        return None
+    if upto is None:
         return None
-    if before_batch is not None:
-        stored = stored.where(F.col(BATCH_COLUMN) < before_batch)
-    return latest_versions(stored.drop(BATCH_COLUMN), key, stamp)
+    pointer = _pointer(spark, root)
+    if pointer is not None and pointer["upto"] >= upto:
+        return pointer["upto"]
+    rows = read_folders(spark, root, before_batch=upto + 1)
+    path = os.path.join(root, "_compacted", f"upto_{upto}")
+    fold(rows).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(int(upto), path)], _POINTER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(root, "_pointer")
+    )
+    return upto
+
+
+def stored_versions(spark: SparkSession, versions_root: str, key: str, stamp: str, before_batch: int | None = None) -> DataFrame | None:
+    """Newest stored version per key, optionally only from batches before ``before_batch``."""
+    stored = read_folders(spark, versions_root, before_batch)
+    return None if stored is None else latest_versions(stored, key, stamp)
+
+
+def compact_versions(spark: SparkSession, versions_root: str, key: str, stamp: str) -> int | None:
+    """Fold the stored versions into one snapshot of the newest version per key."""
+    return compact_folders(spark, versions_root, lambda rows: latest_versions(rows, key, stamp))
 
 
 def capture_changes(batch: DataFrame, batch_id: int, versions_root: str, key: str, stamp: str) -> DataFrame:
@@ -52,7 +102,7 @@ def capture_changes(batch: DataFrame, batch_id: int, versions_root: str, key: st
     spark = batch.sparkSession
     newest = latest_versions(batch, key, stamp).persist()
     bounds = newest.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    prior = _stored_before(spark, versions_root, batch_id)
+    prior = read_folders(spark, versions_root, batch_id)
     if prior is not None and bounds["lo"] is not None:
         prior = prior.where(F.col(key).between(bounds["lo"], bounds["hi"])).join(
             newest.select(key), key, "left_semi"
@@ -82,7 +132,4 @@ def write_batch_folder(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_batch_folders(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root).drop(BATCH_COLUMN)
-    except AnalysisException:
-        return None
+    return read_folders(spark, root)
