@@ -291,6 +291,29 @@ GROUP BY 1 ORDER BY 2 DESC, 1
 """
 
 
+def store_monthly_revenue(src: TableSource) -> DataFrame:
+    """Revenue and payments per store of the rented copy and wall-clock payment month."""
+    return (
+        _paid_copies(src)
+        .groupBy("store_id", month_key("payment_date").alias("year_month"))
+        .agg(F.count(F.lit(1)).alias("payment_count"), money_sum("amount").alias("total_revenue"))
+        .orderBy("store_id", "year_month")
+    )
+
+
+def run_store_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return store_monthly_revenue(TableSource(spark, base))
+
+
+STORE_MONTHLY_REVENUE_SQL = f"""
+WITH {CURRENT_PAYMENTS_CTE}, {CURRENT_RENTALS_CTE}
+SELECT i.store_id, strftime(p.payment_date, '%Y-%m') AS year_month, COUNT(*) AS payment_count,
+       CAST(SUM(p.amount) AS DECIMAL(18,2)) AS total_revenue
+FROM cur_pay p JOIN cur_rent r ON p.rental_id = r.rental_id JOIN inventory i ON r.inventory_id = i.inventory_id
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+
 def sales_by_store(src: TableSource) -> DataFrame:
     """Total sales per store with its ``city,country`` label and manager, by country then city."""
     per_store = _paid_copies(src).groupBy("store_id").agg(money_sum("amount").alias("total_sales"))

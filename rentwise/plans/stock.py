@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.functions import MONEY, days_between
+from rentwise.functions import MONEY, days_between, month_key
 from rentwise.operators.versions import current_payments, current_rentals
 from rentwise.plans.reference_sql import CURRENT_PAYMENTS_CTE, CURRENT_RENTALS_CTE
 from rentwise.sources.tables import TableSource
@@ -189,3 +189,59 @@ p AS (SELECT customer_id, SUM(amount) AS paid FROM cur_pay WHERE payment_date <=
 SELECT c.customer_id, CAST(COALESCE(r.fees, 0) + COALESCE(r.overdue, 0) - COALESCE(p.paid, 0) AS DECIMAL(18,2)) AS balance
 FROM renter c LEFT JOIN r ON r.customer_id = c.customer_id LEFT JOIN p ON p.customer_id = c.customer_id
 """
+
+
+# ---------------------------------------------------------------- overdue returns and copy use
+
+
+def overdue_rentals(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Returned current rentals kept longer than the film allows: days late and the fee those
+    days add to the balance (one per day)."""
+    terms = inventory.select("inventory_id", "film_id").join(film.select("film_id", "rental_duration"), "film_id")
+    late = days_between("return_date", "rental_date") - F.col("rental_duration").cast("int")
+    return (
+        current_rentals(rental)
+        .where(F.col("return_date").isNotNull())
+        .join(terms, "inventory_id")
+        .select("rental_id", "customer_id", "inventory_id", "film_id", late.alias("days_late"))
+        .where(F.col("days_late") > 0)
+        .withColumn("late_fee", F.col("days_late").cast(MONEY))
+    )
+
+
+def run_overdue_rentals(spark: SparkSession, base: str) -> DataFrame:
+    s = TableSource(spark, base)
+    return overdue_rentals(s.rental, s.inventory, s.film)
+
+
+OVERDUE_RENTALS_SQL = f"""
+WITH {CURRENT_RENTALS_CTE},
+r AS (SELECT cr.rental_id, cr.customer_id, cr.inventory_id, f.film_id,
+             CAST(date_diff('day', CAST(cr.rental_date AS DATE), CAST(cr.return_date AS DATE)) - f.rental_duration AS INTEGER) AS days_late
+      FROM cur_rent cr JOIN inventory i ON i.inventory_id = cr.inventory_id JOIN film f ON f.film_id = i.film_id
+      WHERE cr.return_date IS NOT NULL)
+SELECT *, CAST(days_late AS DECIMAL(18,2)) AS late_fee FROM r WHERE days_late > 0
+"""
+
+
+def copy_monthly_rentals(rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Current rentals per inventory copy and wall-clock rental month, for every copy and month
+    in which it was rented; copies never rented in a month have no row there."""
+    return (
+        current_rentals(rental)
+        .join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+        .groupBy("inventory_id", "film_id", "store_id", month_key("rental_date").alias("rental_month"))
+        .agg(F.count(F.lit(1)).alias("rentals"))
+    )
+
+
+def run_copy_monthly_rentals(spark: SparkSession, base: str) -> DataFrame:
+    s = TableSource(spark, base)
+    return copy_monthly_rentals(s.rental, s.inventory)
+
+
+COPY_MONTHLY_RENTALS_SQL = f"""
+WITH {CURRENT_RENTALS_CTE}
+SELECT i.inventory_id, i.film_id, i.store_id, strftime(r.rental_date, '%Y-%m') AS rental_month, COUNT(*) AS rentals
+FROM cur_rent r JOIN inventory i ON i.inventory_id = r.inventory_id GROUP BY 1, 2, 3, 4
+"""

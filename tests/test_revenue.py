@@ -64,3 +64,8 @@ def test_odd_tables_monthly_revenue(spark, odd_dir, duck_odd):
 def test_join_order_variants_match_sql(spark, small_dir, duck_small):
     assert_same_rows(revenue.run_payment_category_facts_dimension_first(spark, small_dir), duck_small, revenue.PAYMENT_CATEGORY_FACTS_SQL)
     assert_same_rows(revenue.run_payment_category_facts_broadcast(spark, small_dir), duck_small, revenue.PAYMENT_CATEGORY_FACTS_SQL)
+
+
+def test_store_monthly_revenue(spark, small_dir, odd_dir, duck_small, duck_odd):
+    assert_same_rows(revenue.run_store_monthly_revenue(spark, small_dir), duck_small, revenue.STORE_MONTHLY_REVENUE_SQL, ordered=True)
+    assert_same_rows(revenue.run_store_monthly_revenue(spark, odd_dir), duck_odd, revenue.STORE_MONTHLY_REVENUE_SQL)

@@ -15,6 +15,8 @@ CASES = [
     (stock.run_inventory_holder, stock.INVENTORY_HOLDER_SQL),
     (stock.run_customer_balance, stock.CUSTOMER_BALANCE_SQL),
     (stock.run_film_stock_counts, stock.FILM_STOCK_COUNTS_SQL),
+    (stock.run_overdue_rentals, stock.OVERDUE_RENTALS_SQL),
+    (stock.run_copy_monthly_rentals, stock.COPY_MONTHLY_RENTALS_SQL),
 ]
 
 
