@@ -10,7 +10,6 @@ archiving) live in a work database located under the shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
