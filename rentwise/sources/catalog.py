@@ -38,7 +38,9 @@ def work_database(spark: SparkSession) -> str:
     """A catalogue database for this library's tables, located under the shared checkpoint folder."""
     from rentwise.session import checkpoint_root
 
-    location = os.path.join(checkpoint_root(spark), "rentwise-warehouse")
+    # one folder per application: a session-scoped catalogue never meets another's files
+    app = spark.sparkContext.applicationId
+    location = os.path.join(checkpoint_root(spark), "rentwise-warehouse", app)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} LOCATION '{location}'")
     return WORK_DATABASE
 
