@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from rentwise.functions import MONEY, money_sum, month_key
 from rentwise.operators.chain import copy_categories
 from rentwise.operators.versions import current_rentals
+from rentwise.session import ensure_checkpoint_dir
 from rentwise.streaming.files import landing_stream
 from rentwise.streaming.versions import (
     capture_changes,
@@ -84,17 +85,25 @@ def customer_totals(spark: SparkSession, state: str) -> DataFrame:
 def category_contributions_for(rental: DataFrame, inventory: DataFrame, film: DataFrame, film_category: DataFrame, category: DataFrame):
     """Contribution builder for revenue per payment month and film category.
 
-    The chain's static side (current rentals and the copy-category dimension) is joined to the
-    batch's changes only; the result is summed per (year_month, category_name).
+    The chain's static side - current rentals through their copy to the film's categories - is
+    reduced once per stream run to a ``rental_id -> category_name`` mapping and checkpointed to
+    the shared folder; each micro-batch then joins only its own changes to that mapping.  The
+    result is summed per (year_month, category_name).
     """
-    rentals = current_rentals(rental).select("rental_id", "inventory_id")
+    ensure_checkpoint_dir(rental.sparkSession)
     dim = copy_categories(inventory, film, film_category, category).select("inventory_id", "category_name")
+    mapping = (
+        current_rentals(rental)
+        .select("rental_id", "inventory_id")
+        .join(dim, "inventory_id")
+        .select("rental_id", "category_name")
+        .checkpoint(eager=True)
+    )
 
     def build(changes: DataFrame) -> DataFrame:
         mapped = (
             changes.where(F.col("rental_id").isNotNull())
-            .join(rentals, "rental_id")
-            .join(dim, "inventory_id")
+            .join(mapping, "rental_id")
             .withColumn("year_month", month_key("payment_date"))
         )
         return _signed(mapped, ["year_month", "category_name"])
