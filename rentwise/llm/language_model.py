@@ -6,18 +6,19 @@ fixed, while the counts of all words of the corpus are kept in a table that grow
 
 Texts are split into words once and stored in chunks with a vocabulary of their own.  Each round of
 Baum-Welch is one pass over the chunks, whose expected counts are summed by Spark.  Word counts
-reach a chunk by a join on its vocabulary, which is much shorter than its text.
+reach a chunk by a join on its vocabulary, which is much shorter than its text.  There, 64-bit hashes
+stand for the words.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,10 @@ CHUNK_BYTES = 8 << 20
 RUN_TOKENS = 256
 #: How many tokens' worth of the overall class shares smooths each state's own.
 SMOOTHING = 200.0
+#: Runs that are trained on together; bounds the memory of a task.
+RUNS_AT_ONCE = 1500
 
-CHUNK = "chunk long, ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, words array<binary>, counts array<long>"
+CHUNK = "chunk long, ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, classes binary, words array<long>, counts array<long>"
 
 
 @dataclass
@@ -45,10 +48,6 @@ class HiddenMarkovModel:
     emit: np.ndarray  # a row for each class, a column for each state
 
 
-def word_class(word: bytes) -> int:
-    return zlib.crc32(word) % CLASSES
-
-
 def chunked(documents: DataFrame, held_out: Column) -> DataFrame:
     """The documents' tokens in chunks of about ``CHUNK_BYTES`` of text, one row each."""
 
@@ -61,7 +60,9 @@ def chunked(documents: DataFrame, held_out: Column) -> DataFrame:
             lengths = np.array([len(x) for x in tokens], np.int32)
             every = np.concatenate(tokens)
             counts = np.bincount(every[np.repeat(~np.array(held), lengths)], minlength=len(places))
-            row = {"chunk": number, "ids": ids, "held_out": held, "lengths": lengths, "tokens": every.tobytes(), "words": list(places), "counts": counts}
+            words = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places)).view(np.int64)
+            row = {"chunk": number, "ids": ids, "held_out": held, "lengths": lengths, "tokens": every.tobytes()}
+            row |= {"classes": (words % CLASSES).astype(np.int16).tobytes(), "words": words, "counts": counts}
             return pa.RecordBatch.from_pylist([row], schema=_CHUNK_ARROW)
 
         for batch in batches:
@@ -85,7 +86,7 @@ def chunked(documents: DataFrame, held_out: Column) -> DataFrame:
 
 _CHUNK_ARROW = pa.schema([
     ("chunk", pa.int64()), ("ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int32())),
-    ("tokens", pa.binary()), ("words", pa.list_(pa.binary())), ("counts", pa.list_(pa.int64())),
+    ("tokens", pa.binary()), ("classes", pa.binary()), ("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())),
 ])
 
 
@@ -152,8 +153,12 @@ def training_runs(lengths: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np
     return starts, np.minimum(RUN_TOKENS, np.repeat(begin + lengths, runs) - starts)
 
 
-def _chunk_classes(row: dict) -> np.ndarray:
-    return np.fromiter(map(word_class, row["words"]), np.int64, len(row["words"]))[np.frombuffer(row["tokens"], np.int32)]
+def _array(column: pa.ListArray, row: int) -> np.ndarray:
+    return column[row].values.to_numpy(zero_copy_only=False)
+
+
+def _bytes(column: pa.BinaryArray, row: int, kind: type) -> np.ndarray:
+    return np.frombuffer(column[row].as_buffer(), kind)
 
 
 def train(chunks: DataFrame, class_shares: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> HiddenMarkovModel:
@@ -166,17 +171,18 @@ def train(chunks: DataFrame, class_shares: np.ndarray, states: int = STATES, rou
     emit = class_shares[:, None] * dice.lognormal(0, 0.7, (len(class_shares), states))
     model = HiddenMarkovModel(np.full(states, 1 / states), np.full((states, states), 0.04 / max(1, states - 1)), emit / emit.sum(axis=0))
     np.fill_diagonal(model.move, 0.96 if states > 1 else 1.0)
-    rows = chunks.select("lengths", "held_out", "tokens", "words")
+    rows = chunks.select("lengths", "held_out", "tokens", "classes")
     for _ in range(rounds):
 
         def count(batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel = model) -> Iterator[pa.RecordBatch]:
             total = np.zeros((1 + states + len(class_shares), states))
             for batch in batches:
                 for i in range(len(batch)):
-                    row = {name: batch[name][i].as_py() for name in ("words", "tokens", "lengths", "held_out")}
-                    runs = training_runs(np.array(row["lengths"]), np.array(row["held_out"]))
-                    first, moves, emitted = expected_counts(model, _chunk_classes(row), *runs)
-                    total += np.vstack([first, moves, emitted])
+                    classes = _bytes(batch["classes"], i, np.int16)[_bytes(batch["tokens"], i, np.int32)]
+                    starts, lengths = training_runs(_array(batch["lengths"], i), _array(batch["held_out"], i).astype(bool))
+                    for some in range(0, len(starts), RUNS_AT_ONCE):
+                        part = slice(some, some + RUNS_AT_ONCE)
+                        total += np.vstack(expected_counts(model, classes, starts[part], lengths[part]))
             place = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total.ravel()[place])], names=["place", "expected"])
 
@@ -203,7 +209,7 @@ def text_scores(documents: DataFrame, held_out: Column, states: int = STATES, ro
     entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry")).select("chunk", "place", "entry.*")
     counts = saved(entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count")), "word-counts")
     known = F.when(F.col("count") > 0, F.col("count") + 0.5).otherwise(0.0)
-    by_class = counts.groupBy((F.crc32("word") % CLASSES).alias("class")).agg(F.sum(known).alias("mass"), F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("words")).collect()
+    by_class = counts.groupBy(F.pmod("word", F.lit(CLASSES)).alias("class")).agg(F.sum(known).alias("mass"), F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("words")).collect()
     mass = np.full(CLASSES, 0.5)  # for all unknown words of a class
     for row in by_class:
         mass[row["class"]] += row.mass
@@ -218,20 +224,18 @@ def text_scores(documents: DataFrame, held_out: Column, states: int = STATES, ro
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                row = {name: batch[name][i].as_py() for name in ("words", "tokens")}
-                array = lambda name: batch[name][i].values.to_numpy(zero_copy_only=False)
-                total = np.zeros(len(row["words"]))
-                total[array("places")] = array("totals")
-                place, lengths = np.frombuffer(row["tokens"], np.int32), array("lengths").astype(np.int64)
-                classes, starts = _chunk_classes(row), np.cumsum(lengths) - lengths
+                place, lengths = _bytes(batch["tokens"], i, np.int32), _array(batch["lengths"], i).astype(np.int64)
+                classes, starts = _bytes(batch["classes"], i, np.int16)[place], np.cumsum(lengths) - lengths
+                total = np.zeros(len(_array(batch["places"], i)))
+                total[_array(batch["places"], i)] = _array(batch["totals"], i)
                 words = np.log10(total + 0.5)[place]
                 plain = np.add.reduceat(words, starts)
                 hidden = forward(model, classes, starts, lengths) + np.add.reduceat(words - np.log10(mass)[classes], starts)
-                columns = [array("ids"), array("held_out"), lengths, np.add.reduceat((total > 0)[place].astype(np.int64), starts), np.full(len(lengths), tokens), plain - lengths * base, hidden]
-                yield pa.RecordBatch.from_arrays([batch["ids"][i].values, *map(pa.array, columns[1:])], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+                columns = [lengths, np.add.reduceat((total > 0)[place].astype(np.int64), starts), np.full(len(lengths), tokens), plain - lengths * base, hidden]
+                yield pa.RecordBatch.from_arrays([batch["ids"][i].values, batch["held_out"][i].values, *map(pa.array, columns)], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return chunks.drop("counts").join(looked_up, "chunk").mapInArrow(score, schema)
+    return chunks.drop("words", "counts").join(looked_up, "chunk").mapInArrow(score, schema)
 
 
 def run_text_scores(spark: SparkSession, base: str) -> DataFrame:
