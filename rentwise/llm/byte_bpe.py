@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm.frames import texts_of
+from rentwise.llm.frames import text_groups
 from rentwise.sources.tables import read_table
 
 # How a text is cut into pieces before each is encoded; part of the vocabulary's definition.
@@ -27,7 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 SLICE_CHARS = 1_000_000
-MEMO_ENTRIES = 400_000
+#: Entries kept in memory for pieces, and twice as many for neighbouring tokens.
+MEMO_ENTRIES = 150_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -43,16 +44,17 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self._neighbours: dict[tuple[int, int], bool] = {}
+        self._neighbours: dict[int, bool] = {}
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether BPE leaves ``left`` and ``right`` as they are when they stand side by side."""
-        known = self._neighbours.get((left, right))
+        pair = left << 32 | right
+        known = self._neighbours.get(pair)
         if known is None:
-            if len(self._neighbours) >= 4 * MEMO_ENTRIES:
+            if len(self._neighbours) >= 2 * MEMO_ENTRIES:
                 self._neighbours.clear()
             known = self._merge(self.tokens[left] + self.tokens[right]) == [left, right]
-            self._neighbours[left, right] = known
+            self._neighbours[pair] = known
         return known
 
     def _merge(self, data: bytes) -> list[int]:
@@ -187,7 +189,7 @@ def encode_texts(documents: DataFrame, ranks_path: str, keep: list[str]) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value, key)
         for batch in batches:
-            ids = [[int(i) for part in encoder.encode(text) for i in part.split()] for text in texts_of(batch["__text"])]
+            ids = [[int(i) for part in encoder.encode(text) for i in part.split()] for _, texts in text_groups(batch["__text"]) for text in texts]
             columns = [batch[name] for name in keep]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.list_(pa.int32()))], names=[*keep, "token_ids"])
 
@@ -223,7 +225,7 @@ def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
         encoder = _encoder(ranks.value, key)
         for batch in batches:
             rows = []
-            for text in texts_of(batch["text"]):
+            for text in (text for _, texts in text_groups(batch["text"]) for text in texts):
                 count, ids_hash, bytes_hash = 0, hashlib.sha256(), hashlib.sha256()
                 for ids in encoder.encode(text):
                     ids_hash.update((" " if count else "").encode() + ids.encode())

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm.frames import saved, texts_of
+from rentwise.llm.frames import saved, text_groups
 from rentwise.llm.grams import PLAIN, GramSet, grams, in_parts, joined
 from rentwise.sources.tables import read_table
 
@@ -154,7 +154,7 @@ def benchmark_matches(index: BenchmarkIndex, text: Column | str = "text") -> Col
     @F.arrow_udf(MATCH_TYPE)
     def match(column: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())]))
-        rows = [[dict(zip(("item_id", "start", "end", "edits"), hit)) for hit in hits] for hits in find_items(texts_of(column), index)]
+        rows = [[dict(zip(("item_id", "start", "end", "edits"), hit)) for hit in hits] for _, texts in text_groups(column) for hits in find_items(texts, index)]
         return pa.array(rows, kind)
 
     return match(text)

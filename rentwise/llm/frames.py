@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +17,12 @@ def texts_of(column: pa.Array) -> list[str]:
     return pc.fill_null(column, "").to_pylist()
 
 
+def text_groups(column: pa.Array, size: int = 500) -> Iterator[tuple[int, list[str]]]:
+    """The texts of an Arrow column a few at a time, so that no batch is unpacked whole, and their places."""
+    for start in range(0, len(column), size):
+        yield start, texts_of(column.slice(start, size))
+
+
 def utf8_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts of an Arrow column as one UTF-8 byte array, and where each text starts and ends.
 

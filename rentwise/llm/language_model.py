@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm.frames import saved, texts_of
+from rentwise.llm.frames import saved, text_groups
 from rentwise.sources.tables import read_table
 
 END = b"\n"  # no word holds white space
@@ -66,7 +66,8 @@ def chunked(documents: DataFrame, held_out: Column) -> DataFrame:
             return pa.RecordBatch.from_pylist([row], schema=_CHUNK_ARROW)
 
         for batch in batches:
-            for doc_id, out, text in zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), texts_of(batch["text"])):
+            texts = (text for _, group in text_groups(batch["text"]) for text in group)
+            for doc_id, out, text in zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), texts):
                 words = [*text.encode().lower().split(), END]
                 tokens.append(np.fromiter(map(places.__getitem__, words), np.int32, len(words)))
                 ids.append(doc_id)

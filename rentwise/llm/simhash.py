@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.llm.components import connected_components
-from rentwise.llm.frames import saved, texts_of
+from rentwise.llm.frames import saved, text_groups
 from rentwise.sources.tables import read_table
 
 BITS = 64
@@ -57,7 +57,7 @@ def with_fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(text, shingle_words) for text in texts_of(batch["text"])], np.uint64)
+            found = np.array([fingerprint(text, shingle_words) for _, texts in text_groups(batch["text"]) for text in texts], np.uint64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], names=["doc_id", "bits"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, bits long")

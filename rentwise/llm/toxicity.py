@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm.frames import texts_of
+from rentwise.llm.frames import text_groups, texts_of
 from rentwise.llm.grams import PLAIN, GramSet, grams, in_parts, joined
 from rentwise.sources.tables import read_table
 
@@ -199,10 +199,10 @@ def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        texts = texts_of(column)
-        logit = np.full(len(texts), model.bias)
-        for first, size, row, voter in votes(texts, lexicon):
-            logit[first : first + size] += np.bincount(row, model.weights[voter], minlength=size)
+        logit = np.full(len(column), model.bias)
+        for start, texts in text_groups(column):
+            for first, size, row, voter in votes(texts, lexicon):
+                logit[start + first : start + first + size] += np.bincount(row, model.weights[voter], minlength=size)
         return pa.array(1 / (1 + np.exp(-np.clip(logit, -500, 500))))
 
     return score(text)
