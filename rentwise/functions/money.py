@@ -6,6 +6,8 @@ zero, which is what Spark's decimal ``round`` does.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -23,10 +25,13 @@ def money_sum(col: Column | str) -> Column:
 def divide_half_up(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """``numerator / denominator`` rounded half up to ``scale`` places as ``decimal(18,scale)``.
 
-    The division is done on decimals with enough scale for the rounding to be exact; a zero or
-    null denominator gives null.
+    The numerator has at most ``scale`` places and the denominator is a whole number.  Both are
+    divided as whole numbers of the smallest unit, so the result is rounded once; a zero or null
+    denominator gives null.
     """
-    num = numerator.cast(DecimalType(38, scale))
-    den = denominator.cast(DecimalType(38, 0))
-    quotient = F.try_divide(num, den)
-    return F.round(quotient, scale).cast(DecimalType(18, scale))
+    whole = DecimalType(38, 0)
+    units = (numerator.cast(DecimalType(28, scale)) * F.lit(10**scale)).cast(whole)
+    by = denominator.cast(whole)
+    twice = F.call_function("div", 2 * F.abs(units) + F.abs(by), 2 * F.abs(by))
+    rounded = F.when(F.signum(units) * F.signum(by) < 0, -twice).otherwise(twice)
+    return F.when(by != 0, (rounded.cast(whole) * F.lit(Decimal(1).scaleb(-scale))).cast(DecimalType(18, scale)))

@@ -122,7 +122,7 @@ def clv_statistics(clv: DataFrame, accuracy: int = 10000) -> DataFrame:
     """
     q = F.percentile_approx(F.col("clv"), [0.25, 0.5, 0.75], accuracy)
     return clv.agg(
-        F.avg("clv").cast(DoubleType()).alias("avg_clv"),
+        (F.sum("clv").cast(DoubleType()) / F.count("clv")).alias("avg_clv"),
         F.stddev_samp(F.col("clv").cast(DoubleType())).alias("stddev_clv"),
         F.min("clv").cast(MONEY).alias("min_clv"),
         F.max("clv").cast(MONEY).alias("max_clv"),
@@ -352,11 +352,11 @@ FROM g GROUP BY candidate ORDER BY candidate
 
 def table_row_counts(src: TableSource, tables: tuple[str, ...] = ALL_TABLES) -> DataFrame:
     """Stored row count of every table, repeats and versions included."""
-    parts = [src.table(t).select(F.lit(t).alias("table_name")).groupBy("table_name").count() for t in tables]
+    parts = [src.table(t).agg(F.count("*").alias("row_count")).select(F.lit(t).alias("table_name"), "row_count") for t in tables]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("table_name", F.col("count").alias("row_count"))
+    return out
 
 
 def run_table_row_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -27,6 +27,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from pyspark.errors import AnalysisException
+
 from rentwise.functions.literals import instant, wall_clock
 from rentwise.operators.ranges import read_in_ranges
 from rentwise.operators.versions import latest_versions
@@ -98,6 +100,10 @@ NULL_TOKEN_COLUMNS = [
 ]
 
 
+# Stands for null where no value is null; no stored text is this control character alone.
+NO_TOKEN = "\x01"
+
+
 def with_null_tokens(df: DataFrame, string_token: str, other_token: str) -> DataFrame:
     """Every column as text: null strings become ``string_token``, other nulls ``other_token``."""
     cols = []
@@ -111,9 +117,11 @@ def import_with_null_tokens(
     df: DataFrame, target: str, string_token: str = NULL_STRING_TOKEN, other_token: str = NULL_OTHER_TOKEN
 ) -> DataFrame:
     """Import to text with distinct stand-ins for null strings and null non-strings; returns
-    the text read back.  A stored value equal to a token cannot be told apart from it."""
+    the text read back, in which nothing is null.  A stored value equal to a token cannot be told
+    apart from it."""
     tokened = with_null_tokens(df, string_token, other_token)
-    return import_table(tokened, target)
+    write_text(tokened, target, null_token=NO_TOKEN)
+    return read_text(df.sparkSession, target, tokened.schema, null_token=NO_TOKEN)
 
 
 def run_null_token_import(spark: SparkSession, base: str) -> DataFrame:
@@ -206,20 +214,31 @@ def run_parallel_range_import(spark: SparkSession, base: str, n: int = PARALLEL_
 # ---------------------------------------------------------------- saved marks
 
 
+def _saved_state(spark: SparkSession, path: str) -> DataFrame | None:
+    """All states saved under ``path``, or None if there never was one; other read errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def save_mark(spark: SparkSession, state_path: str, mark, data_type) -> None:
-    """Record a high-water mark (one row) - called only after the data it covers is written."""
-    spark.createDataFrame([(mark,)], StructType([StructField("mark", data_type, True)])).coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(state_path)
+    """Record a high-water mark - called only after the data it covers is written.
+
+    Each mark is added under the next number, so a save that stops half-way leaves the last one.
+    """
+    earlier = _saved_state(spark, state_path)
+    number = 0 if earlier is None else 1 + earlier.agg(F.max("number")).first()[0]
+    schema = StructType([StructField("number", LongType(), True), StructField("mark", data_type, True)])
+    spark.createDataFrame([(number, mark)], schema).coalesce(1).write.mode("append").parquet(state_path)
 
 
 def load_mark(spark: SparkSession, state_path: str, default=None):
-    """The saved mark, or ``default`` when none has been saved."""
-    try:
-        row = spark.read.parquet(state_path).first()
-    except Exception:  # no state saved yet
-        return default
-    return default if row is None else row["mark"]
+    """The newest saved mark, or ``default`` when none has been saved."""
+    saved = _saved_state(spark, state_path)
+    return default if saved is None else saved.orderBy(F.desc("number")).first()["mark"]
 
 
 @dataclass
@@ -275,17 +294,15 @@ SNAPSHOT_STATE_SCHEMA = StructType(
 
 
 def _save_snapshot_state(spark: SparkSession, target: str, version: int, mark: dt.datetime, path: str) -> None:
-    spark.createDataFrame([(version, mark, path)], SNAPSHOT_STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame([(version, mark, path)], SNAPSHOT_STATE_SCHEMA).coalesce(1).write.mode("append").parquet(
         os.path.join(target, "_state")
     )
 
 
 def snapshot_state(spark: SparkSession, target: str):
     """(version, mark, path) of the newest complete snapshot, or None."""
-    try:
-        return spark.read.parquet(os.path.join(target, "_state")).first()
-    except Exception:  # no snapshot written yet
-        return None
+    saved = _saved_state(spark, os.path.join(target, "_state"))
+    return None if saved is None else saved.orderBy(F.desc("version")).first()
 
 
 def initial_snapshot(source: DataFrame, target: str, key: str, mark: dt.datetime, stamp: str = "last_update") -> DataFrame:

@@ -45,9 +45,17 @@ def partition_counts(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- month folders
 
 
+def _by_folder(df: DataFrame, column: str) -> DataFrame:
+    """Gather the rows of a folder in few tasks, so that files follow the data and not tasks x folders.
+
+    Adaptive execution still splits a folder that holds much more than the others.
+    """
+    return df.hint("rebalance", F.col(column))
+
+
 def write_month_layout(df: DataFrame, path: str, ts: str, month_col: str) -> None:
     """Replace ``path`` with one folder per wall-clock ``yyyy-MM`` of ``ts``."""
-    df.withColumn(month_col, month_key(ts)).write.mode("overwrite").partitionBy(month_col).parquet(path)
+    _by_folder(df.withColumn(month_col, month_key(ts)), month_col).write.mode("overwrite").partitionBy(month_col).parquet(path)
 
 
 def read_month_range(
@@ -85,7 +93,7 @@ def rentals_with_store(rental: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def write_store_layout(df: DataFrame, path: str) -> None:
     """Replace ``path`` with one folder per store_id (null stores get their own folder)."""
-    df.write.mode("overwrite").partitionBy("store_id").parquet(path)
+    _by_folder(df, "store_id").write.mode("overwrite").partitionBy("store_id").parquet(path)
 
 
 def folder_counts(spark: SparkSession, path: str, column: str, schema=None) -> DataFrame:
@@ -117,20 +125,21 @@ GROUP BY 1 ORDER BY 1 NULLS LAST
 CUSTOMER_BUCKETS = 64
 
 
-def save_bucketed(df: DataFrame, table: str, column: str, buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
+def save_bucketed(df: DataFrame, table: str, column: str, then: str, buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
     """Save ``df`` as a named table hashed into ``buckets`` on ``column``, each bucket sorted by it.
 
-    Later joins and groupings on ``column`` read the buckets as they are, with no shuffle.  A
-    key that holds a large share of the rows makes its bucket as large; that is inherent to
-    hashing by the key.
+    Later joins and groupings on ``column`` read the buckets as they are, with no shuffle.  Rows are
+    first dealt out by ranges of bucket, ``column`` and ``then``: a bucket's few files follow one
+    another in order, and a frequent key is still written by several tasks.
     """
-    df.write.mode("overwrite").bucketBy(buckets, column).sortBy(column).format("parquet").saveAsTable(table)
+    bucket = F.pmod(F.hash(column), F.lit(buckets))
+    df.repartitionByRange(bucket, F.col(column), F.col(then)).write.mode("overwrite").bucketBy(buckets, column).sortBy(column).format("parquet").saveAsTable(table)
     return df.sparkSession.table(table)
 
 
 def run_payments_customer_buckets(spark: SparkSession, base: str) -> DataFrame:
     table = new_table_name(spark, "payments_by_customer")
-    return save_bucketed(current_payments(TableSource(spark, base).payment), table, "customer_id")
+    return save_bucketed(current_payments(TableSource(spark, base).payment), table, "customer_id", then="payment_id")
 
 
 PAYMENTS_CUSTOMER_BUCKETS_SQL = f"WITH {CURRENT_PAYMENTS_CTE} SELECT * FROM cur_pay"
@@ -142,7 +151,7 @@ ARCHIVE_CUTOFF = dt.date(2023, 1, 1)
 
 def save_month_table(df: DataFrame, table: str, ts: str, month_col: str) -> DataFrame:
     """Save ``df`` as a named table with one partition per ``yyyy-MM`` of ``ts``."""
-    df.withColumn(month_col, month_key(ts)).write.mode("overwrite").partitionBy(month_col).format("parquet").saveAsTable(
+    _by_folder(df.withColumn(month_col, month_key(ts)), month_col).write.mode("overwrite").partitionBy(month_col).format("parquet").saveAsTable(
         table
     )
     return df.sparkSession.table(table)
@@ -166,7 +175,7 @@ def archive_months(spark: SparkSession, live: str, archive: str, month_col: str,
     if not old:
         return []
     rows = spark.table(live).where(F.col(month_col) < label)
-    writer = rows.write.option("compression", codec)
+    writer = _by_folder(rows, month_col).write.option("compression", codec)
     if spark.catalog.tableExists(archive):
         writer.option("partitionOverwriteMode", "dynamic").insertInto(archive, overwrite=True)
     else:
@@ -230,7 +239,7 @@ def flattened_payment_rows(src: TableSource) -> DataFrame:
 def refresh_months(df: DataFrame, path: str) -> None:
     """Write rows into the month-partitioned table at ``path``, replacing exactly the months
     present in ``df`` and leaving every other month as it was."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month").parquet(path)
+    _by_folder(df, "year_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month").parquet(path)
 
 
 def run_flattened_payment_fact(spark: SparkSession, base: str) -> DataFrame:

@@ -38,6 +38,11 @@ def write_text(
     df.write.mode(mode).options(**TEXT_OPTIONS).option("header", header).option("nullValue", null_token).csv(path)
 
 
+def _may_hold_line_breaks(schema: StructType) -> bool:
+    """Only text fields can; files without them are split among tasks."""
+    return any(isinstance(field.dataType, StringType) for field in schema.fields)
+
+
 def read_text(
     spark: SparkSession,
     path: str,
@@ -51,7 +56,7 @@ def read_text(
         .options(**TEXT_OPTIONS)
         .option("header", header)
         .option("nullValue", null_token)
-        .option("multiLine", "true")
+        .option("multiLine", _may_hold_line_breaks(schema))
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -84,7 +89,7 @@ def read_csv_typed(
         .options(**TEXT_OPTIONS)
         .option("header", header)
         .option("dateFormat", date_format)
-        .option("multiLine", "true")
+        .option("multiLine", _may_hold_line_breaks(schema))
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -43,6 +43,8 @@ def read_folders(spark: SparkSession, root: str, before_batch: int | None = None
     """Rows of the batch folders under ``root`` (those before ``before_batch`` if given),
     starting from the newest compacted snapshot when there is one."""
     pointer = _pointer(spark, root)
+    if pointer is not None and before_batch is not None and before_batch <= pointer["upto"]:
+        pointer = None  # a replay of a compacted batch must see what came before it; all folders are kept
     try:
         batches = spark.read.parquet(root)
     except AnalysisException:
@@ -53,7 +55,7 @@ def read_folders(spark: SparkSession, root: str, before_batch: int | None = None
         if before_batch is not None:
             batches = batches.where(F.col(BATCH_COLUMN) < before_batch)
         batches = batches.drop(BATCH_COLUMN)
-    if pointer is None or (before_batch is not None and before_batch <= pointer["upto"]):
+    if pointer is None:
         return batches
     snapshot = spark.read.parquet(pointer["path"])
     return snapshot if batches is None else snapshot.unionByName(batches)
@@ -71,6 +73,8 @@ def compact_folders(spark: SparkSession, root: str, fold: Callable[[DataFrame],
     if upto is None:
         return None
     pointer = _pointer(spark, root)
+    if pointer is not None and before_batch is not None and before_batch <= pointer["upto"]:
+        pointer = None  # a replay of a compacted batch must see what came before it; all folders are kept
     if pointer is not None and pointer["upto"] >= upto:
         return pointer["upto"]
     rows = read_folders(spark, root, before_batch=upto + 1)
