@@ -12,12 +12,12 @@ stand for the words.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,38 +48,40 @@ class HiddenMarkovModel:
     emit: np.ndarray  # a row for each class, a column for each state
 
 
+def _chunk(number: int, ids: list[int | None], held: list[bool], texts: list[str]) -> pa.RecordBatch:
+    """One row with the places of all tokens in the chunk's own vocabulary, whose last entry is the end."""
+    plain = pc.ascii_trim_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
+    words = pc.ascii_split_whitespace(plain)
+    sizes = np.where(pc.equal(plain, "").to_numpy(zero_copy_only=False), 0, words.value_lengths().to_numpy())
+    words = words.flatten()
+    words = words.filter(pc.not_equal(words, "")).dictionary_encode()  # splitting an empty text leaves an empty word
+    vocabulary = [*words.dictionary.cast(pa.large_binary()).to_pylist(), END]
+    every = np.insert(words.indices.to_numpy(), np.cumsum(sizes), len(vocabulary) - 1)
+    lengths = (sizes + 1).astype(np.int32)
+    counts = np.bincount(every[np.repeat(~np.array(held), lengths)], minlength=len(vocabulary))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary), np.uint64, len(vocabulary)).view(np.int64)
+    row = {"chunk": number, "ids": ids, "held_out": held, "lengths": lengths, "tokens": every.astype(np.int32).tobytes()}
+    row |= {"classes": (hashes % CLASSES).astype(np.int16).tobytes(), "words": hashes, "counts": counts}
+    return pa.RecordBatch.from_pylist([row], schema=_CHUNK_ARROW)
+
+
 def chunked(documents: DataFrame, held_out: Column) -> DataFrame:
     """The documents' tokens in chunks of about ``CHUNK_BYTES`` of text, one row each."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, ids, held, tokens, size = TaskContext.get().partitionId() << 32, [], [], [], 0
-        places: defaultdict[bytes, int] = defaultdict()
-        places.default_factory = places.__len__
-
-        def chunk() -> pa.RecordBatch:
-            lengths = np.array([len(x) for x in tokens], np.int32)
-            every = np.concatenate(tokens)
-            counts = np.bincount(every[np.repeat(~np.array(held), lengths)], minlength=len(places))
-            words = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places)).view(np.int64)
-            row = {"chunk": number, "ids": ids, "held_out": held, "lengths": lengths, "tokens": every.tobytes()}
-            row |= {"classes": (words % CLASSES).astype(np.int16).tobytes(), "words": words, "counts": counts}
-            return pa.RecordBatch.from_pylist([row], schema=_CHUNK_ARROW)
-
+        number, ids, held, texts, size = TaskContext.get().partitionId() << 32, [], [], [], 0
         for batch in batches:
-            texts = (text for _, group in text_groups(batch["text"]) for text in group)
-            for doc_id, out, text in zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), texts):
-                words = [*text.encode().lower().split(), END]
-                tokens.append(np.fromiter(map(places.__getitem__, words), np.int32, len(words)))
+            whole = (text for _, group in text_groups(batch["text"]) for text in group)
+            for doc_id, out, text in zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), whole):
                 ids.append(doc_id)
                 held.append(out)
+                texts.append(text)
                 size += len(text)
                 if size >= CHUNK_BYTES:
-                    yield chunk()
-                    number, size = number + 1, 0
-                    ids, held, tokens = [], [], []
-                    places.clear()
+                    yield _chunk(number, ids, held, texts)
+                    number, ids, held, texts, size = number + 1, [], [], [], 0
         if ids:
-            yield chunk()
+            yield _chunk(number, ids, held, texts)
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     return saved(rows.mapInArrow(pack, CHUNK), "token-chunks")
@@ -101,12 +103,14 @@ def forward(model: HiddenMarkovModel, classes: np.ndarray, starts: np.ndarray, l
     """The log10 likelihood of each sequence of classes, by the scaled forward recursion."""
     order, running = lockstep(lengths)
     starts, total = starts[order], np.zeros(len(lengths))
-    state = np.broadcast_to(model.start, (len(lengths), len(model.start)))
+    emit, move = np.ascontiguousarray(model.emit.T), model.move.T
+    state = np.repeat(model.start[:, None], len(lengths), axis=1)  # a row for each state
     for step, size in enumerate(running):
-        state = (state[:size] @ model.move if step else state[:size]) * model.emit[classes[starts[:size] + step]]
-        scale = state.sum(axis=1)
+        state = move @ state[:, :size] if step else state[:, :size]
+        state *= emit.take(classes[starts[:size] + step], axis=1)
+        scale = state.sum(axis=0)
         total[:size] += np.log10(scale)
-        state = state / scale[:, None]
+        state /= scale
     result = np.empty_like(total)
     result[order] = total
     return result
@@ -117,30 +121,30 @@ def expected_counts(model: HiddenMarkovModel, classes: np.ndarray, starts: np.nd
     order, running = lockstep(lengths)
     starts = starts[order]
     first, moves, emitted = np.zeros_like(model.start), np.zeros_like(model.move), np.zeros_like(model.emit)
-    ahead, scales, state = [], [], np.broadcast_to(model.start, (len(lengths), len(model.start)))
+    if not len(running):
+        return first, moves, emitted
+    emit = np.ascontiguousarray(model.emit.T)
+    ahead, seen, likely = [], [], []  # arrays with a row for each state
+    state = np.repeat(model.start[:, None], len(lengths), axis=1)
     for step, size in enumerate(running):
-        state = (state[:size] @ model.move if step else state[:size]) * model.emit[classes[starts[:size] + step]]
-        scales.append(state.sum(axis=1))
-        state = state / scales[-1][:, None]
-        ahead.append(state)
-    seen, shares = [], []
-    back = np.ones((0, len(model.start)))
-    for step in range(len(running) - 1, -1, -1):
-        size = running[step]
-        if step + 1 < len(running):
-            following = running[step + 1]
-            weighted = model.emit[classes[starts[:following] + step + 1]] * back / scales[step + 1][:, None]
-            moves += ahead[step][:following].T @ weighted
-            back = np.vstack([weighted @ model.move.T, np.ones((size - following, len(model.start)))])
-        else:
-            back = np.ones((size, len(model.start)))
-        share = ahead[step] * back
+        state = model.move.T @ state[:, :size] if step else state[:, :size].copy()
         seen.append(classes[starts[:size] + step])
-        shares.append(share)
-    if shares:
-        first = shares[-1].sum(axis=0)
-        seen, shares = np.concatenate(seen), np.concatenate(shares)
-        emitted = np.column_stack([np.bincount(seen, shares[:, k], minlength=len(model.emit)) for k in range(len(model.start))])
+        likely.append(emit.take(seen[-1], axis=1, mode="clip"))
+        state *= likely[-1]
+        scale = state.sum(axis=0)
+        state /= scale
+        likely[-1] /= scale
+        ahead.append(state)
+    back = np.ones((len(model.start), running[-1]))
+    for step in range(len(running) - 2, -1, -1):
+        weighted = likely[step + 1] * back
+        moves += ahead[step][:, : running[step + 1]] @ weighted.T
+        back = np.ones((len(model.start), running[step]))
+        back[:, : running[step + 1]] = model.move @ weighted
+        ahead[step] *= back  # now the states' shares, given the whole sequence
+    first = ahead[0].sum(axis=1)
+    seen, shares = np.concatenate(seen), np.concatenate(ahead, axis=1)
+    emitted = np.column_stack([np.bincount(seen, share, minlength=len(model.emit)) for share in shares])
     return first, moves * model.move, emitted
 
 
