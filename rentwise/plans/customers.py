@@ -515,3 +515,40 @@ def any_rows(df: DataFrame, n: int = 20) -> DataFrame:
 
 def run_any_payment_rows(spark: SparkSession, base: str) -> DataFrame:
     return any_rows(TableSource(spark, base).payment)
+
+
+# ---------------------------------------------------------------- churn
+
+
+def customer_churn(payments: DataFrame, renter: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:
+    """Customers whose last payment lies more than ``days`` calendar days before ``as_of``.
+
+    ``payments`` must be current versions.  ``clv`` sums all of a customer's payments.  Customers who
+    never paid, or who are missing from ``renter``, are not listed.
+    """
+    per_customer = payments.groupBy("customer_id").agg(
+        F.max("payment_date").alias("last_payment_date"), money_sum("amount").alias("clv")
+    )
+    names = renter.select("customer_id", full_name("first_name", "last_name").alias("customer_name"))
+    idle = per_customer.withColumn("days_since_payment", days_between(F.lit(as_of), "last_payment_date"))
+    return (
+        idle.where(F.col("days_since_payment") > days)
+        .join(names, "customer_id")
+        .select("customer_id", "customer_name", "last_payment_date", "days_since_payment", "clv")
+    )
+
+
+def run_customer_churn(spark: SparkSession, base: str) -> DataFrame:
+    src = TableSource(spark, base)
+    return customer_churn(current_payments(src.payment), src.renter, dt.date(2024, 12, 31))
+
+
+CUSTOMER_CHURN_SQL = f"""
+WITH {CURRENT_PAYMENTS_CTE},
+p AS (SELECT customer_id, MAX(payment_date) AS last_payment_date, CAST(SUM(amount) AS DECIMAL(18,2)) AS clv
+      FROM cur_pay GROUP BY customer_id)
+SELECT p.customer_id, r.first_name || ' ' || r.last_name AS customer_name, p.last_payment_date,
+       CAST(date_diff('day', CAST(p.last_payment_date AS DATE), DATE '2024-12-31') AS INTEGER) AS days_since_payment, p.clv
+FROM p JOIN renter r ON r.customer_id = p.customer_id
+WHERE date_diff('day', CAST(p.last_payment_date AS DATE), DATE '2024-12-31') > 90
+"""

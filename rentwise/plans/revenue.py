@@ -381,3 +381,59 @@ FILM_DIMENSION_SQL = """
 SELECT f.film_id, f.title, f.rental_rate, f.rental_duration, f.language_id, fc.category_id, c.name AS category_name
 FROM film f LEFT JOIN (film_category fc JOIN category c ON c.category_id = fc.category_id) ON fc.film_id = f.film_id
 """
+
+# ---------------------------------------------------------------- revenue by film attribute
+
+
+def film_attribute_revenue(src: TableSource) -> DataFrame:
+    """Films, copies, payments and revenue by category, rental rate, allowed days and language.
+
+    All four breakdowns come from the session's shared film dimension.  Payments are summed per copy
+    before they meet the inventory, so a film's popularity never makes a join row-heavy.  A film with
+    two categories counts fully in both, and once under every other attribute.
+    """
+    films = cached_film_dimension(src.film, src.film_category, src.category)
+    attributes = {"category": "category_name", "rental_rate": "rental_rate", "rental_duration": "rental_duration", "language_id": "language_id"}
+    pairs = [F.struct(F.lit(name).alias("attribute"), F.col(column).cast("string").alias("level")) for name, column in attributes.items()]
+    levels = films.select("film_id", F.inline(F.array(*pairs))).distinct()
+
+    paid = paid_rentals(current_payments(src.payment), current_rentals(src.rental))
+    per_copy = paid.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("revenue"))
+    per_film = (
+        src.inventory.select("inventory_id", "film_id")
+        .join(per_copy, "inventory_id", "left")
+        .groupBy("film_id")
+        .agg(F.count(F.lit(1)).alias("copies"), F.sum("payments").alias("payments"), F.sum("revenue").alias("revenue"))
+    )
+    none = F.lit(0).cast("long")
+    return (
+        levels.join(per_film, "film_id", "left")
+        .groupBy("attribute", "level")
+        .agg(
+            F.count(F.lit(1)).alias("films"),
+            F.coalesce(F.sum("copies"), none).alias("copies"),
+            F.coalesce(F.sum("payments"), none).alias("payments"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
+        )
+    )
+
+
+def run_film_attribute_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return film_attribute_revenue(TableSource(spark, base))
+
+
+FILM_ATTRIBUTE_REVENUE_SQL = f"""
+WITH {CURRENT_PAYMENTS_CTE}, {CURRENT_RENTALS_CTE},
+paid AS (SELECT i.film_id, COUNT(*) AS payments, SUM(p.amount) AS revenue
+         FROM cur_pay p JOIN cur_rent r ON p.rental_id = r.rental_id JOIN inventory i ON r.inventory_id = i.inventory_id GROUP BY 1),
+stock AS (SELECT film_id, COUNT(*) AS copies FROM inventory GROUP BY 1),
+levels AS (
+  SELECT film_id, 'category' AS attribute, category_name AS level FROM ({FILM_DIMENSION_SQL}) d
+  UNION SELECT film_id, 'rental_rate', CAST(rental_rate AS VARCHAR) FROM film
+  UNION SELECT film_id, 'rental_duration', CAST(rental_duration AS VARCHAR) FROM film
+  UNION SELECT film_id, 'language_id', CAST(language_id AS VARCHAR) FROM film)
+SELECT attribute, level, COUNT(*) AS films, CAST(COALESCE(SUM(copies), 0) AS BIGINT) AS copies,
+       CAST(COALESCE(SUM(payments), 0) AS BIGINT) AS payments, CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(18,2)) AS revenue
+FROM levels l LEFT JOIN stock s ON s.film_id = l.film_id LEFT JOIN paid p ON p.film_id = l.film_id
+GROUP BY 1, 2
+"""

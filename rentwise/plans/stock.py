@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.functions import MONEY, days_between, month_key
+from rentwise.functions.literals import wall_clock
 from rentwise.operators.versions import current_payments, current_rentals
 from rentwise.plans.reference_sql import CURRENT_PAYMENTS_CTE, CURRENT_RENTALS_CTE
 from rentwise.sources.tables import TableSource
@@ -245,3 +246,41 @@ WITH {CURRENT_RENTALS_CTE}
 SELECT i.inventory_id, i.film_id, i.store_id, strftime(r.rental_date, '%Y-%m') AS rental_month, COUNT(*) AS rentals
 FROM cur_rent r JOIN inventory i ON i.inventory_id = r.inventory_id GROUP BY 1, 2, 3, 4
 """
+
+
+def idle_copies(inventory: DataFrame, rental: DataFrame, as_of: dt.datetime, months: int = 6) -> DataFrame:
+    """Inventory copies without a current rental in the ``months`` before ``as_of``.
+
+    Copies never rented are listed too, with a null ``last_rental_date``.  Rentals from ``as_of`` on
+    do not count as use, but a copy that is out at any time is not in stock.
+    """
+    end = wall_clock(as_of)
+    start = end - F.make_ym_interval(F.lit(0), F.lit(months))
+    rented = F.col("rental_date")
+    use = current_rentals(rental).groupBy("inventory_id").agg(
+        F.bool_or((rented >= start) & (rented < end)).alias("used"),
+        F.max(F.when(rented < start, rented)).alias("last_rental_date"),
+        F.bool_or(F.col("return_date").isNull()).alias("out"),
+    )
+    return (
+        inventory.select("store_id", "inventory_id", "film_id")
+        .join(use, "inventory_id", "left")
+        .where(~F.coalesce("used", F.lit(False)))
+        .select("store_id", "inventory_id", "film_id", "last_rental_date", (~F.coalesce("out", F.lit(False))).alias("in_stock"))
+    )
+
+
+def run_idle_copies(spark: SparkSession, base: str) -> DataFrame:
+    s = TableSource(spark, base)
+    return idle_copies(s.inventory, s.rental, dt.datetime(2025, 1, 1))
+
+
+IDLE_COPIES_SQL = f"""
+WITH {CURRENT_RENTALS_CTE}
+SELECT i.store_id, i.inventory_id, i.film_id,
+       (SELECT MAX(rental_date) FROM cur_rent r WHERE r.inventory_id = i.inventory_id AND rental_date < '2024-07-01') AS last_rental_date,
+       NOT EXISTS (SELECT 1 FROM cur_rent r WHERE r.inventory_id = i.inventory_id AND return_date IS NULL) AS in_stock
+FROM inventory i
+WHERE NOT EXISTS (SELECT 1 FROM cur_rent r WHERE r.inventory_id = i.inventory_id
+                  AND rental_date >= '2024-07-01' AND rental_date < '2025-01-01')
+"""

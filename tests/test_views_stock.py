@@ -1,7 +1,7 @@
 import pytest
 from compare import assert_same_rows
 
-from rentwise.plans import stock, views
+from rentwise.plans import customers, revenue, stock, views
 
 CASES = [
     (views.run_customer_directory, views.CUSTOMER_DIRECTORY_SQL),
@@ -17,6 +17,9 @@ CASES = [
     (stock.run_film_stock_counts, stock.FILM_STOCK_COUNTS_SQL),
     (stock.run_overdue_rentals, stock.OVERDUE_RENTALS_SQL),
     (stock.run_copy_monthly_rentals, stock.COPY_MONTHLY_RENTALS_SQL),
+    (stock.run_idle_copies, stock.IDLE_COPIES_SQL),
+    (customers.run_customer_churn, customers.CUSTOMER_CHURN_SQL),
+    (revenue.run_film_attribute_revenue, revenue.FILM_ATTRIBUTE_REVENUE_SQL),
 ]
 
 
