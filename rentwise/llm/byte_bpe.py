@@ -27,6 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 SLICE_CHARS = 1_000_000
+#: Bytes at the end of a token by which its possible length is looked up.
+ENDING = 4
 #: Entries kept in memory for pieces, and twice as many for neighbouring tokens.
 MEMO_ENTRIES = 150_000
 
@@ -44,6 +46,11 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        # How long a token can be that ends in these bytes; other endings have shorter tokens only.
+        self.reach: dict[bytes, int] = {}
+        for token in ranks:
+            if len(token) >= ENDING:
+                self.reach[token[-ENDING:]] = max(len(token), self.reach.get(token[-ENDING:], 0))
         self._neighbours: dict[int, bool] = {}
 
     def may_follow(self, left: int, right: int) -> bool:
@@ -59,21 +66,27 @@ class PrefixEncoder:
 
     def _merge(self, data: bytes) -> list[int]:
         """BPE by its definition: join the neighbours of lowest rank until none can be joined."""
+        none = len(self.ranks)
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
+        ranks = [self.ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+        while ranks and (lowest := min(ranks)) < none:
+            at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]  # only the pairs beside the new part change
+            for i in range(max(0, at - 1), min(at + 1, len(ranks))):
+                ranks[i] = self.ranks.get(parts[i] + parts[i + 1], none)
         return [self.ranks[part] for part in parts]
 
     def last_token(self, data: bytes, end: int, last: list[int]) -> int:
         """The last token of ``data[:end]``, given those of all shorter prefixes."""
-        ranks = self.ranks
-        for start in range(max(0, end - self.longest), end):
-            token = ranks.get(data[start:end])
-            if token is not None and (start == 0 or self.may_follow(last[start], token)):
-                return token
+        find, known = self.ranks.get, self._neighbours.get
+        start = end - self.reach.get(data[end - ENDING : end], ENDING - 1) if end >= ENDING else 0
+        for start in range(max(0, start), end):
+            token = find(data[start:end])
+            if token is not None:
+                fits = not start or known(last[start] << 32 | token)
+                if fits or fits is None and self.may_follow(last[start], token):
+                    return token
         raise ValueError("the vocabulary lacks a single byte")
 
     def encode(self, data: bytes) -> list[int]:
