@@ -14,6 +14,8 @@ import hashlib
 import os
 from collections.abc import Iterator
 
+import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +29,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 SLICE_CHARS = 1_000_000
-#: Bytes at the end of a token by which its possible length is looked up.
-ENDING = 4
 #: Entries kept in memory for pieces, and twice as many for neighbouring tokens.
 MEMO_ENTRIES = 150_000
 
@@ -46,11 +46,12 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        # How long a token can be that ends in these bytes; other endings have shorter tokens only.
-        self.reach: dict[bytes, int] = {}
-        for token in ranks:
-            if len(token) >= ENDING:
-                self.reach[token[-ENDING:]] = max(len(token), self.reach.get(token[-ENDING:], 0))
+        # Finds the tokens that end at each byte, longest first; it takes strings, so bytes go in as Latin-1.
+        self._endings = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
+        self._endings.make_automaton()
+        self._halves: dict[bytes, tuple[bytes, bytes]] = {}
         self._neighbours: dict[int, bool] = {}
 
     def may_follow(self, left: int, right: int) -> bool:
@@ -60,37 +61,63 @@ class PrefixEncoder:
         if known is None:
             if len(self._neighbours) >= 2 * MEMO_ENTRIES:
                 self._neighbours.clear()
-            known = self._merge(self.tokens[left] + self.tokens[right]) == [left, right]
-            self._neighbours[pair] = known
+            known = self._neighbours[pair] = self._border_stays(left, right)
         return known
 
-    def _merge(self, data: bytes) -> list[int]:
-        """BPE by its definition: join the neighbours of lowest rank until none can be joined."""
-        none = len(self.ranks)
+    def _border_stays(self, left: int, right: int) -> bool:
+        """Take back the merges beside the border, latest first, and look for one across it that came earlier.
+
+        Lower ranks merge first and, among equal ranks, the leftmost; a token ranks above its parts.
+        """
+        a, b = self.tokens[left], self.tokens[right]
+        before = len(self.ranks)
+        while self.ranks.get(a + b, before) >= before:
+            if len(a) == len(b) == 1:
+                return True
+            if len(b) == 1 or len(a) > 1 and self.ranks[a] > self.ranks[b]:
+                before = self.ranks[a]
+                a = self.halves(a)[1]
+            else:
+                before = self.ranks[b] + 1
+                b = self.halves(b)[0]
+        return False
+
+    def halves(self, token: bytes) -> tuple[bytes, bytes]:
+        """The two parts whose merge makes ``token``."""
+        if token not in self._halves:
+            first, second = self._merge(token, self.ranks[token])
+            self._halves[token] = first, second
+        return self._halves[token]
+
+    def _merge(self, data: bytes, before: int | None = None) -> list[bytes]:
+        """BPE by its definition: join the neighbours of lowest rank (below ``before``) until none can be joined."""
+        none = len(self.ranks) if before is None else before
         parts = [data[i : i + 1] for i in range(len(data))]
-        ranks = [self.ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
-        while ranks and (lowest := min(ranks)) < none:
-            at = ranks.index(lowest)
+        while len(parts) > 1:
+            lowest, at = min((self.ranks.get(a + b, none), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if lowest >= none:
+                break
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del ranks[at]  # only the pairs beside the new part change
-            for i in range(max(0, at - 1), min(at + 1, len(ranks))):
-                ranks[i] = self.ranks.get(parts[i] + parts[i + 1], none)
-        return [self.ranks[part] for part in parts]
-
-    def last_token(self, data: bytes, end: int, last: list[int]) -> int:
-        """The last token of ``data[:end]``, given those of all shorter prefixes."""
-        find, known = self.ranks.get, self._neighbours.get
-        start = end - self.reach.get(data[end - ENDING : end], ENDING - 1) if end >= ENDING else 0
-        for start in range(max(0, start), end):
-            token = find(data[start:end])
-            if token is not None:
-                fits = not start or known(last[start] << 32 | token)
-                if fits or fits is None and self.may_follow(last[start], token):
-                    return token
-        raise ValueError("the vocabulary lacks a single byte")
+        return parts
+
+    def extend(self, data: bytes, last: list[int]) -> Iterator[int]:
+        """Add to ``last`` the last token of each further prefix of ``data``; gives the prefix's length each time."""
+        known, done = self._neighbours.get, len(last) - 1
+        seen = max(0, done + 1 - self.longest)
+        for at, (token, length) in self._endings.iter(data[seen:].decode("latin-1")):
+            end = seen + at + 1
+            if end <= done:
+                continue
+            start = end - length
+            fits = not start or known(last[start] << 32 | token)
+            if fits or fits is None and self.may_follow(last[start], token):
+                last.append(token)
+                done = end
+                yield end
 
     def encode(self, data: bytes) -> list[int]:
-        return EncodedPiece(self, data).ids()
+        whole = self.ranks.get(data)
+        return [whole] if whole is not None else EncodedPiece(self, data).ids()
 
 
 class EncodedPiece:
@@ -102,9 +129,9 @@ class EncodedPiece:
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; what is stored for earlier prefixes stays as it is."""
-        start, self.data = len(self.data), self.data + more
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self.encoder.last_token(self.data, end, self.last))
+        self.data += more
+        for _ in self.encoder.extend(self.data, self.last):
+            pass
 
     def replace(self, start: int, end: int, new: bytes) -> int:
         """Put ``new`` in place of ``data[start:end]``; returns how many prefixes were encoded again.
@@ -115,11 +142,11 @@ class EncodedPiece:
         old, shift = self.last, len(new) - (end - start)
         self.data = self.data[:start] + new + self.data[end:]
         self.last, agreed, at = old[: start + 1], 0, start
-        while at < len(self.data) and agreed < self.encoder.longest:
-            at += 1
-            self.last.append(self.encoder.last_token(self.data, at, self.last))
+        for at in self.encoder.extend(self.data, self.last):
             behind = at > start + len(new)
             agreed = agreed + 1 if behind and self.last[at] == old[at - shift] else 0
+            if agreed == self.encoder.longest:
+                break
         self.last += old[at - shift + 1 :]
         return at - start
 
@@ -202,7 +229,8 @@ def encode_texts(documents: DataFrame, ranks_path: str, keep: list[str]) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value, key)
         for batch in batches:
-            ids = [[int(i) for part in encoder.encode(text) for i in part.split()] for _, texts in text_groups(batch["__text"]) for text in texts]
+            texts = (text for _, group in text_groups(batch["__text"]) for text in group)
+            ids = [np.fromstring(" ".join(encoder.encode(text)), np.int32, sep=" ") for text in texts]
             columns = [batch[name] for name in keep]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.list_(pa.int32()))], names=[*keep, "token_ids"])
 

@@ -78,7 +78,7 @@ def test_appends_and_edits_equal_a_fresh_encoding(ranks_path):
         end = min(len(piece.data), start + dice.randrange(4))
         piece.replace(start, end, bytes(dice.choices(b"aeiou th", k=dice.randrange(4))))
         assert piece.last == byte_bpe.EncodedPiece(encoder, piece.data).last
-        assert piece.ids() == encoder._merge(piece.data)
+        assert piece.ids() == [encoder.ranks[part] for part in encoder._merge(piece.data)]
 
 
 def test_an_edit_touches_only_its_surroundings(ranks_path):
@@ -86,3 +86,15 @@ def test_an_edit_touches_only_its_surroundings(ranks_path):
     piece = byte_bpe.EncodedPiece(encoder, b"therention" * 200)
     assert piece.replace(50, 51, b"xy") <= 3 * encoder.longest
     assert piece.ids() == encoder.encode(piece.data)
+
+
+def test_tokens_stay_side_by_side_as_merging_leaves_them(ranks_path):
+    encoder = byte_bpe.PrefixEncoder(byte_bpe.load_ranks(ranks_path))
+    dice = random.Random(7)
+    short = [token for token in encoder.ranks if len(token) < 4]
+    repeated = [token for token in encoder.ranks if len(set(token)) == 1]
+    for tokens in (list(encoder.ranks), short, repeated):
+        for _ in range(4000):
+            left, right = dice.choice(tokens), dice.choice(tokens)
+            stays = encoder._merge(left + right) == [left, right]
+            assert encoder.may_follow(encoder.ranks[left], encoder.ranks[right]) == stays, (left, right)
