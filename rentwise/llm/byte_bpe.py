@@ -29,8 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 SLICE_CHARS = 1_000_000
-#: Entries kept in memory for pieces, and twice as many for neighbouring tokens.
-MEMO_ENTRIES = 150_000
+#: Pieces in each of the two memos, and half as many as the neighbouring tokens kept.
+MEMO_ENTRIES = 200_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -49,14 +49,14 @@ class PrefixEncoder:
         # Finds the tokens that end at each byte, longest first; it takes strings, so bytes go in as Latin-1.
         self._endings = ahocorasick.Automaton()
         for token, rank in ranks.items():
-            self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
+            self._endings.add_word(token.decode("latin-1"), (rank, rank << 32, len(token) - 1))
         self._endings.make_automaton()
         self._halves: dict[bytes, tuple[bytes, bytes]] = {}
         self._neighbours: dict[int, bool] = {}
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether BPE leaves ``left`` and ``right`` as they are when they stand side by side."""
-        pair = left << 32 | right
+        pair = right << 32 | left
         known = self._neighbours.get(pair)
         if known is None:
             if len(self._neighbours) >= 2 * MEMO_ENTRIES:
@@ -100,20 +100,19 @@ class PrefixEncoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def extend(self, data: bytes, last: list[int]) -> Iterator[int]:
-        """Add to ``last`` the last token of each further prefix of ``data``; gives the prefix's length each time."""
-        known, done = self._neighbours.get, len(last) - 1
-        seen = max(0, done + 1 - self.longest)
-        for at, (token, length) in self._endings.iter(data[seen:].decode("latin-1")):
-            end = seen + at + 1
-            if end <= done:
+    def extend(self, data: bytes, last: list[int], to: int) -> None:
+        """Add to ``last`` the last tokens of the further prefixes of ``data``, up to ``data[:to]``."""
+        known, add = self._neighbours.get, last.append
+        seen = max(0, len(last) - self.longest)
+        done = len(last) - 1 - seen
+        for at, (token, high, before) in self._endings.iter(data[seen:to].decode("latin-1")):
+            if at < done:  # ends a prefix whose last token is known
                 continue
-            start = end - length
-            fits = not start or known(last[start] << 32 | token)
+            start = seen + at - before
+            fits = not start or known(high | last[start])
             if fits or fits is None and self.may_follow(last[start], token):
-                last.append(token)
-                done = end
-                yield end
+                add(token)
+                done = at + 1
 
     def encode(self, data: bytes) -> list[int]:
         whole = self.ranks.get(data)
@@ -130,8 +129,7 @@ class EncodedPiece:
     def append(self, more: bytes) -> None:
         """Add bytes at the end; what is stored for earlier prefixes stays as it is."""
         self.data += more
-        for _ in self.encoder.extend(self.data, self.last):
-            pass
+        self.encoder.extend(self.data, self.last, len(self.data))
 
     def replace(self, start: int, end: int, new: bytes) -> int:
         """Put ``new`` in place of ``data[start:end]``; returns how many prefixes were encoded again.
@@ -142,11 +140,11 @@ class EncodedPiece:
         old, shift = self.last, len(new) - (end - start)
         self.data = self.data[:start] + new + self.data[end:]
         self.last, agreed, at = old[: start + 1], 0, start
-        for at in self.encoder.extend(self.data, self.last):
+        while at < len(self.data) and agreed < self.encoder.longest:
+            at += 1
+            self.encoder.extend(self.data, self.last, at)
             behind = at > start + len(new)
             agreed = agreed + 1 if behind and self.last[at] == old[at - shift] else 0
-            if agreed == self.encoder.longest:
-                break
         self.last += old[at - shift + 1 :]
         return at - start
 
@@ -182,16 +180,17 @@ class TextEncoder:
         self.split = regex.compile(pattern).findall
         self.bytes_of = {str(rank): token for token, rank in ranks.items()}
         self._memo: dict[str, str] = {}
+        self._older: dict[str, str] = {}
 
     def encode(self, text: str) -> Iterator[str]:
         """The ids of a text, joined by spaces, a slice of the text at a time."""
-        memo = self._memo
         for part in text_slices(text):
             pieces = self.split(part)
-            if len(memo) > MEMO_ENTRIES:
-                memo.clear()
+            if len(self._memo) > MEMO_ENTRIES:  # pieces that come again are taken over from the older memo
+                self._memo, self._older = {}, self._memo
+            memo, older = self._memo, self._older
             for piece in set(pieces).difference(memo):
-                memo[piece] = " ".join(map(str, self.prefixes.encode(piece.encode())))
+                memo[piece] = older.get(piece) or " ".join(map(str, self.prefixes.encode(piece.encode())))
             if pieces:
                 yield " ".join(map(memo.__getitem__, pieces))
 
