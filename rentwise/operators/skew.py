@@ -29,13 +29,15 @@ def salted_lookup_join(
     how: str = "inner",
     salts: int = 32,
     min_share: float = 0.01,
+    hot: list | None = None,
 ) -> DataFrame:
     """``facts.join(dim, key, how)`` with the rows of frequent keys spread over ``salts`` tasks.
 
     ``dim`` must hold at most one row per key; ``spread_by`` names fact columns whose hash
-    spreads a hot key's rows (a row id is ideal).  ``how`` is ``inner`` or ``left``.
+    spreads a hot key's rows (a row id is ideal).  ``how`` is ``inner`` or ``left``.  Frequent keys
+    are looked for in ``facts`` unless given as ``hot``, which saves computing ``facts`` twice.
     """
-    hot = frequent_keys(facts, key, min_share)
+    hot = frequent_keys(facts, key, min_share) if hot is None else hot
     if not hot:
         return facts.join(dim, key, how)
     is_hot = F.col(key).isin(hot)

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from rentwise.functions import month_key
 from rentwise.functions.literals import wall_clock
 from rentwise.operators.chain import copy_categories, paid_rentals
-from rentwise.operators.skew import salted_lookup_join
+from rentwise.operators.skew import frequent_keys, salted_lookup_join
 from rentwise.operators.versions import current_payments, current_rentals
 from rentwise.plans.reference_sql import CURRENT_PAYMENTS_CTE, CURRENT_RENTALS_CTE
-from rentwise.session import work_path
+from rentwise.session import partitions_for_rows, work_path
 from rentwise.sources.catalog import work_database
 from rentwise.sources.tables import TableSource
 
@@ -42,6 +42,28 @@ def partition_counts(df: DataFrame) -> DataFrame:
     return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def partition_balance(df: DataFrame, partitions: int) -> DataFrame:
+    """How evenly rows are spread as ``df`` is read and after spreading them over ``partitions``.
+
+    ``layout`` (``stored`` or ``rebalanced``), ``partitions`` that hold rows, ``rows``, and those of
+    the ``smallest`` and ``largest`` partition.
+    """
+
+    def sizes(rows: DataFrame, name: str) -> DataFrame:
+        return partition_counts(rows).withColumn("layout", F.lit(name))
+
+    both = sizes(df, "stored").unionByName(sizes(rebalance(df, partitions), "rebalanced"))
+    return both.groupBy("layout").agg(
+        F.count("*").alias("partitions"), F.sum("rows").alias("rows"), F.min("rows").alias("smallest"), F.max("rows").alias("largest")
+    )
+
+
+def run_payment_partition_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Balance of the payment rows, stored and spread over partitions of 500,000 rows (two at least)."""
+    payments = TableSource(spark, base).payment
+    return partition_balance(payments, max(2, partitions_for_rows(payments.count())))
+
+
 # ---------------------------------------------------------------- month folders
 
 
@@ -216,8 +238,9 @@ def flattened_payment_rows(src: TableSource) -> DataFrame:
     facts = paid_rentals(pays, current_rentals(src.rental))
     dim = copy_categories(src.inventory, src.film, src.film_category, src.category, film_columns=("title",))
     countries = src.renter.select("customer_id", "country")
+    hot = frequent_keys(src.payment, "customer_id")
     return (
-        salted_lookup_join(facts.join(dim, "inventory_id"), countries, "customer_id", ["payment_id"], how="left")
+        salted_lookup_join(facts.join(dim, "inventory_id"), countries, "customer_id", ["payment_id"], how="left", hot=hot)
         .select(
             "payment_id",
             "customer_id",

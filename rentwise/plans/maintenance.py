@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType
 
 from rentwise.functions.literals import instant
 from rentwise.operators.global_order import with_global_position
+from rentwise.operators.skew import salted_lookup_join
 from rentwise.sources.tables import TableSource
 
 # ---------------------------------------------------------------- batch inserts
@@ -329,10 +330,11 @@ def cascade_key_updates(child: DataFrame, column: str, key_changes: DataFrame) -
     """``child`` with ``column`` rewritten from a parent's old key to its new key.
 
     ``key_changes`` has ``old_key`` and ``new_key`` with at most one row per old key; rows whose
-    value names no changed parent are unchanged.  Every child row is kept.
+    value names no changed parent are unchanged.  Every child row is kept; the rows of a parent
+    with very many children are spread over several tasks.
     """
     changes = key_changes.select(F.col("old_key").alias(column), F.col("new_key").alias("_new"))
-    joined = child.join(changes, column, "left")
+    joined = salted_lookup_join(child, changes, column, child.columns, how="left")
     return joined.select(
         *[F.coalesce(F.col("_new"), F.col(c)).alias(c) if c == column else F.col(c) for c in child.columns]
     )

@@ -24,6 +24,7 @@ from rentwise.operators.chain import (
 from rentwise.operators.versions import current_payments, current_rentals
 from rentwise.plans.reference_sql import CHAIN_FROM, CURRENT_PAYMENTS_CTE, CURRENT_RENTALS_CTE, half_up
 from rentwise.session import work_path
+from rentwise.sources.sql import sql_over
 from rentwise.sources.tables import TableSource
 from rentwise.sources.text import write_single_csv
 
@@ -437,3 +438,30 @@ SELECT attribute, level, COUNT(*) AS films, CAST(COALESCE(SUM(copies), 0) AS BIG
 FROM levels l LEFT JOIN stock s ON s.film_id = l.film_id LEFT JOIN paid p ON p.film_id = l.film_id
 GROUP BY 1, 2
 """
+
+# ---------------------------------------------------------------- revenue per staff member and day
+
+_STAFF_DAILY_REVENUE = """
+SELECT s.staff_id, s.store_id, d.payment_day, d.payments, d.revenue
+FROM (SELECT staff_id, CAST(payment_date AS DATE) AS payment_day, COUNT(*) AS payments, SUM(amount) AS revenue
+      FROM {payments} GROUP BY staff_id, CAST(payment_date AS DATE)) d, {staff} s
+WHERE d.staff_id = s.staff_id
+"""
+
+
+def staff_daily_revenue(payments: DataFrame, staff: DataFrame) -> DataFrame:
+    """Payments taken and their sum per staff member and day, from current payments; written in SQL."""
+    return sql_over(payments.sparkSession, _STAFF_DAILY_REVENUE, payments=payments, staff=staff)
+
+
+def run_staff_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
+    src = TableSource(spark, base)
+    return staff_daily_revenue(current_payments(src.payment), src.staff)
+
+
+STAFF_DAILY_REVENUE_SQL = f"""
+WITH {CURRENT_PAYMENTS_CTE}
+SELECT s.staff_id, s.store_id, CAST(p.payment_date AS DATE) AS payment_day, COUNT(*) AS payments, SUM(p.amount) AS revenue
+FROM cur_pay p JOIN (SELECT *, row_number() OVER () AS n FROM staff) s ON p.staff_id = s.staff_id
+GROUP BY s.staff_id, s.store_id, CAST(p.payment_date AS DATE), s.n
+"""

@@ -70,3 +70,10 @@ def test_refresh_replaces_only_present_months(spark, small_dir, scratch):
     assert stored.where((F.col("year_month") == month) & (F.col("amount") != 0)).count() == 0
     others = stored.where(F.col("year_month") != month)
     assert sorted(spark_rows(others.select(*rows.columns))) == sorted(spark_rows(rows.where(F.col("year_month") != month)))
+
+
+def test_rebalanced_payments_are_spread_evenly(spark, small_dir):
+    found = {row.layout: row for row in layout.run_payment_partition_balance(spark, small_dir).collect()}
+    stored, even = found["stored"], found["rebalanced"]
+    assert stored.rows == even.rows > 0 and even.partitions == 2
+    assert even.largest - even.smallest <= stored.partitions

@@ -19,6 +19,7 @@ CASES = [
     (stock.run_copy_monthly_rentals, stock.COPY_MONTHLY_RENTALS_SQL),
     (stock.run_idle_copies, stock.IDLE_COPIES_SQL),
     (customers.run_customer_churn, customers.CUSTOMER_CHURN_SQL),
+    (revenue.run_staff_daily_revenue, revenue.STAFF_DAILY_REVENUE_SQL),
     (revenue.run_film_attribute_revenue, revenue.FILM_ATTRIBUTE_REVENUE_SQL),
 ]
 
