@@ -73,8 +73,6 @@ def compact_folders(spark: SparkSession, root: str, fold: Callable[[DataFrame],
     if upto is None:
         return None
     pointer = _pointer(spark, root)
-    if pointer is not None and before_batch is not None and before_batch <= pointer["upto"]:
-        pointer = None  # a replay of a compacted batch must see what came before it; all folders are kept
     if pointer is not None and pointer["upto"] >= upto:
         return pointer["upto"]
     rows = read_folders(spark, root, before_batch=upto + 1)

@@ -30,6 +30,23 @@ def test_upsert_keeps_newest_and_survives_restart(spark, scratch):
     assert got == [(1, Decimal("2.00")), (2, Decimal("1.00")), (3, Decimal("0.00"))]
 
 
+def test_compaction_can_be_repeated(spark, scratch):
+    landing, target, ckpt = (os.path.join(scratch, x) for x in ("landing", "target", "ckpt"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    # made-up payments: the second wave corrects id 1 and adds id 3
+    waves = [
+        [(1, 7, Decimal("2.00"), _t(1)), (2, 8, Decimal("1.00"), _t(1))],
+        [(1, 7, Decimal("5.00"), _t(2)), (3, 7, Decimal("0.00"), _t(3))],
+    ]
+    for wave in waves:
+        _land(spark, landing, wave)
+        upsert.stream_upsert(spark, landing, schema, target, ckpt, "payment_id")
+        upsert.compact(spark, target, "payment_id")
+    upsert.compact(spark, target, "payment_id")  # nothing new to fold
+    got = sorted((r["payment_id"], r["amount"]) for r in upsert.current_table(spark, target, "payment_id").collect())
+    assert got == [(1, Decimal("5.00")), (2, Decimal("1.00")), (3, Decimal("0.00"))]
+
+
 def test_customer_totals_follow_corrections(spark, scratch):
     landing, state, ckpt = (os.path.join(scratch, x) for x in ("landing", "state", "ckpt"))
     schema = spark.createDataFrame([], SCHEMA).schema
