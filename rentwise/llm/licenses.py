@@ -16,16 +16,22 @@ from rentwise.sources.tables import read_table
 # characters than letters and digits as one space.
 SENTENCES = {
     "apache-short": "Licensed under the Apache License, Version 2.0.",
-    "apache-notice": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-    "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0.",
+    "apache-notice": 'Licensed under the Apache License, Version 2.0 (the "License");',
+    "apache-foundation": 'The ASF licenses this file to You under the Apache License, Version 2.0 (the "License");',
+    "apache-use": "you may not use this file except in compliance with the License.",
+    "apache-copy": "You may obtain a copy of the License at",
+    "apache-address": "http://www.apache.org/licenses/LICENSE-2.0",
+    "apache-copy-at": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "apache-as-is": 'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
     "mit-short": "Released under the MIT License.",
     "mit-licensed": "Licensed under the MIT License.",
     "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     "gpl3-short": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "gpl-hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "gpl-free": "This program is free software:",
+    "gpl3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
+    "gpl-warranty": "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "cc-by-nc-short": "Licensed under CC BY-NC 4.0.",
     "cc-by-short": "Licensed under CC BY 4.0.",
     "cc-by-sa-short": "Licensed under CC BY-SA 4.0.",
@@ -37,14 +43,13 @@ SENTENCES = {
 
 # Rules by rank: of two rules that begin at the same sentence, the earlier one counts.
 RULES = (
-    ("Apache-2.0", ("apache-notice", "apache-copy", "apache-as-is")),
     ("Apache-2.0", ("apache-notice",)),
+    ("Apache-2.0", ("apache-foundation",)),
     ("Apache-2.0", ("apache-short",)),
     ("MIT", ("mit-grant", "mit-notice")),
     ("MIT", ("mit-short",)),
     ("MIT", ("mit-licensed",)),
-    ("GPL-3.0-or-later", ("gpl-free", "gpl-hope")),
-    ("GPL-3.0-or-later", ("gpl-free",)),
+    ("GPL-3.0-or-later", ("gpl3-later",)),
     ("GPL-3.0-only", ("gpl3-short",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
@@ -53,8 +58,9 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa-short",)),
 )
 
-# Sentences end at a stop before white space, at a blank line, or at a colon or semicolon that ends a line.
-SENTENCE_END = r"(?<=[.!?])\s+|\n\s*\n|(?<=[:;])\s*\n"
+# Sentences end at a stop, colon or semicolon before white space, wherever lines break; at a line without
+# letters and digits, which may hold a comment mark; and before a line that begins like a licence.
+SENTENCE_END = r"(?<=[.!?:;])\s+|\n[^\p{L}\p{N}\n]*\n|\n(?=[^\p{L}\p{N}\n]*(?:Licensed under|Permission is hereby|Redistribution and use|This program is)\s)"
 HINT = r"(?i)licen[sc]|permission|redistribut|free\s+software|distributed\s+in|copyright"
 
 

@@ -30,6 +30,42 @@ def test_rules_follow_the_order_of_sentences(spark):
     assert found(spark, texts) == [[], [], [], ["MIT"], ["GPL-3.0-only", "Apache-2.0"], ["BSD-2-Clause"], ["BSD-3-Clause"], [], ["MIT"], ["CC-BY-NC-4.0"]]
 
 
+APACHE_HEADER = """\
+Copyright 2020 Nobody
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+GPL_HEADER = """\
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+
+
+def test_headers_of_source_files(spark):
+    def marked(text, mark):
+        return "\n".join((mark + line).rstrip() for line in text.splitlines())
+
+    apache = [APACHE_HEADER, *(marked(APACHE_HEADER, mark) for mark in ("# ", "// ", " * ", ";; "))]
+    apache += [" ".join(APACHE_HEADER.split("\n\n", 1)[1].split()), APACHE_HEADER.replace("Nobody\n", "Nobody"), APACHE_HEADER.replace("\n", "\r\n")]
+    apache.append(apache[1].replace("Apache License, Version", "Apache License,\n# Version"))
+    gpl = [GPL_HEADER, marked(GPL_HEADER, "# "), GPL_HEADER.replace("software: you", "software:\nyou")]
+    assert found(spark, apache + gpl) == [["Apache-2.0"]] * len(apache) + [["GPL-3.0-or-later"]] * len(gpl)
+    rows = licenses.licences(spark.createDataFrame([(0, apache[0]), (1, apache[1])], "doc_id long, text string")).collect()
+    assert [r.sentences for r in rows] == [["apache-notice", "apache-use", "apache-copy", "apache-address", "apache-as-is"]] * 2
+
+
 def test_every_licence_line_in_the_tables_is_found(spark, mid_dir):
     documents = read_table(spark, mid_dir, "documents")
     named = documents.where("text LIKE '%icensed under%' OR text LIKE '%eleased under%'").select("doc_id")
