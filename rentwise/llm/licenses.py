@@ -2,87 +2,82 @@
 
 Every known licence sentence has an identifier.  A text's sentences are normalised and mapped to
 these identifiers, and the resulting sequence is matched against rules: a licence is found where
-all identifiers of one of its rules follow each other.  Only DataFrame functions are used.
+all identifiers of one of its rules follow each other.  Short forms that name licences give an
+identifier for each name.  Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentwise.llm.licence_table import NAMES, RULES, SENTENCES
 from rentwise.sources.tables import read_table
 
-# Identifiers of licence sentences.  A sentence is compared in lower case, with every run of other
-# characters than letters and digits as one space.
-SENTENCES = {
-    "apache-short": "Licensed under the Apache License, Version 2.0.",
-    "apache-notice": 'Licensed under the Apache License, Version 2.0 (the "License");',
-    "apache-foundation": 'The ASF licenses this file to You under the Apache License, Version 2.0 (the "License");',
-    "apache-use": "you may not use this file except in compliance with the License.",
-    "apache-copy": "You may obtain a copy of the License at",
-    "apache-address": "http://www.apache.org/licenses/LICENSE-2.0",
-    "apache-copy-at": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "apache-as-is": 'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
-    "mit-short": "Released under the MIT License.",
-    "mit-licensed": "Licensed under the MIT License.",
-    "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
-    "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
-    "gpl3-short": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-free": "This program is free software:",
-    "gpl3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "gpl-hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
-    "gpl-warranty": "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
-    "cc-by-nc-short": "Licensed under CC BY-NC 4.0.",
-    "cc-by-short": "Licensed under CC BY 4.0.",
-    "cc-by-sa-short": "Licensed under CC BY-SA 4.0.",
-    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
-    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
-}
-
-# Rules by rank: of two rules that begin at the same sentence, the earlier one counts.
-RULES = (
-    ("Apache-2.0", ("apache-notice",)),
-    ("Apache-2.0", ("apache-foundation",)),
-    ("Apache-2.0", ("apache-short",)),
-    ("MIT", ("mit-grant", "mit-notice")),
-    ("MIT", ("mit-short",)),
-    ("MIT", ("mit-licensed",)),
-    ("GPL-3.0-or-later", ("gpl3-later",)),
-    ("GPL-3.0-only", ("gpl3-short",)),
-    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
-    ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("CC-BY-NC-4.0", ("cc-by-nc-short",)),
-    ("CC-BY-4.0", ("cc-by-short",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-short",)),
-)
-
 # Sentences end at a stop, colon or semicolon before white space, wherever lines break; at a line without
 # letters and digits, which may hold a comment mark; and before a line that begins like a licence.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n[^\p{L}\p{N}\n]*\n|\n(?=[^\p{L}\p{N}\n]*(?:Licensed under|Permission is hereby|Redistribution and use|This program is)\s)"
-HINT = r"(?i)licen[sc]|permission|redistribut|free\s+software|distributed\s+in|copyright"
+# The stop of "v. 2.0" and the colon of "License: MIT" end none.
+SENTENCE_END = (
+    r"(?<=[.!?:;])(?<! v\.)(?<!(?i:identifier|licen[sc]e):)\s+|\n[^\p{L}\p{N}\n]*\n"
+    r"|\n(?=[^\p{L}\p{N}\n]*(?:Licensed under|SPDX-License|Permission is hereby|Permission to use|Redistribution and use|This (?:program|library|software|file) is|This Source Code|This is free)\b)"
+)
+HINT = r"(?i)licen[sc]|permission|redistribut|free\s+(?:and\s+unencumbered\s+)?software|distributed\s+in|copyright|(?:released|distributed|available|published|provided|offered)\s+under|CC0"
+# What follows a short form's first words, in a normalised sentence.
+NAMED = (
+    r"^(?:(?:.* )?(?<!not )(?:licensed|released|distributed|available|published|provided|offered) under (?:the )?(?:terms (?:and conditions )?of )?(?:either (?:of )?|both )?"
+    r"|spdx license identifier |licen[sc]e )(.+)$"
+)
+ASIDE = r" see .*$| with [a-z0-9 ]*?(?:exception(?: [0-9]+)*|note)(?= |$)|(?<!or) at your option$"
+FILLER = r"(?:^| )(?:the|licen[sc]e|version|gnu|international|unported)(?= |$)|(?<=[0-9]) 0(?= |$)"
+BETWEEN_NAMES = r" (?:or|and) (?!later|any later|at your option any)"
 
 
 def _normal(text: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    later = F.regexp_replace(F.lower(text), r"(?<=[0-9])\+(?![0-9])", " or later ")
+    return F.trim(F.regexp_replace(later, r"[^\p{L}\p{N}]+", " "))
 
 
 def _plain(sentence: str) -> str:
     return " ".join("".join(c if c.isalnum() else " " for c in sentence.lower()).split())
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _lookup(table: dict[str, str]) -> Column:
+    return F.create_map(*(F.lit(x) for item in table.items() for x in item))
+
+
 def licence_sentences(text: Column) -> Column:
     """The identifiers of a text's licence sentences, in order.
 
     Texts are cut both into sentences and into lines, as a licence line may follow text that lacks
     a stop; a sentence that runs over several lines is found by the first cut only.
     """
-    known = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (_plain(sentence), name)))
-    # a sentence without a match on the whole is tried line by line
-    lines = lambda part: F.transform(F.split(part, "\n"), lambda line: known[_normal(line)])
-    names = F.flatten(F.transform(F.split(text, SENTENCE_END), lambda part: F.when(known[_normal(part)].isNotNull(), F.array(known[_normal(part)])).otherwise(lines(part))))
-    return F.filter(names, lambda name: name.isNotNull())
+    known = _lookup({_plain(sentence): name for name, sentence in SENTENCES.items()})
+    names = _lookup({form: f"named {name}" for name, forms in NAMES.items() for form in forms})
+
+    def name(form: Column) -> Column:
+        return names[F.trim(F.regexp_replace(F.regexp_replace(form, r"(?: |(?<=gpl))v ?(?=[0-9])", " "), FILLER, ""))]
+
+    def named(sentence: Column) -> Column:
+        forms = lambda rest: F.when(rest != "", F.transform(F.split(F.regexp_replace(rest, ASIDE, ""), BETWEEN_NAMES), name)).otherwise(F.array().cast("array<string>"))
+        return _with(F.regexp_extract(sentence, NAMED, 1), forms)
+
+    def identifiers(part: Column) -> Column:
+        return _with(_normal(part), lambda sentence: _with(known[sentence], lambda found: F.when(found.isNotNull(), F.array(found)).otherwise(named(sentence))))
+
+    def sentence_or_lines(part: Column) -> Column:
+        """A sentence that is not known as a whole is tried line by line."""
+        lines = F.flatten(F.transform(F.split(part, "\n"), identifiers))
+        whole = lambda found: (F.size(found) > 0) & F.forall(found, lambda x: x.isNotNull())
+        return _with(identifiers(part), lambda found: F.when(whole(found) | ~part.contains("\n"), found).otherwise(lines))
+
+    return F.filter(F.flatten(F.transform(F.split(text, SENTENCE_END), sentence_or_lines)), lambda x: x.isNotNull())
 
 
 def licences(documents: DataFrame) -> DataFrame:

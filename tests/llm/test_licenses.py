@@ -66,6 +66,32 @@ def test_headers_of_source_files(spark):
     assert [r.sentences for r in rows] == [["apache-notice", "apache-use", "apache-copy", "apache-address", "apache-as-is"]] * 2
 
 
+def test_common_licences_and_short_forms(spark):
+    s = licenses.SENTENCES
+    gnu = "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} General Public\nLicense as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version.\n"
+    cases = {
+        gnu.format("", "2"): ["GPL-2.0-or-later"],
+        gnu.format("Lesser", "2.1"): ["LGPL-2.1-or-later"],
+        GPL_HEADER.replace("GNU", "GNU Affero"): ["AGPL-3.0-or-later"],
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */": ["MPL-2.0"],
+        "Copyright 2020 Nobody\n" + s["isc-grant"].replace("software for", "software\nfor"): ["ISC"],
+        s["unlicense-free"]: ["Unlicense"],
+        s["cc0-waiver"]: ["CC0-1.0"],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "Some words\nThis project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": ["MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note OR BSD-3-Clause)\nimport os": ["GPL-2.0-only", "BSD-3-Clause"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0\n// Copyright Nobody\nint a;": ["MIT", "Apache-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0": ["GPL-2.0-or-later"],
+        "Released under GPLv3+.": ["GPL-3.0-or-later"],
+        "license: LGPL-3.0": ["LGPL-3.0-only"],
+        "Available under the Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "This is not licensed under the MIT License.": [],
+        "A driving license is needed. MIT is a university.": [],
+    }
+    assert dict(zip(cases, found(spark, list(cases)))) == cases
+
+
 def test_every_licence_line_in_the_tables_is_found(spark, mid_dir):
     documents = read_table(spark, mid_dir, "documents")
     named = documents.where("text LIKE '%icensed under%' OR text LIKE '%eleased under%'").select("doc_id")
