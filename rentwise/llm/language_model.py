@@ -1,19 +1,17 @@
 """A hidden Markov language model: latent states trained by Baum-Welch, exact text likelihoods.
 
-A word is emitted in two steps: the state emits one of a fixed number of word classes (a hash of
-the word), and the class emits the word by its smoothed corpus frequency.  So the states' size is
-fixed, while the counts of all words of the corpus are kept in a table that grows with it.
+Each state has an emission probability of its own for every word, smoothed by the states' shares.
 
 Texts are split into words once and stored in chunks with a vocabulary of their own.  Each round of
-Baum-Welch is one pass over the chunks, whose expected counts are summed by Spark.  Word counts
-reach a chunk by a join on its vocabulary, which is much shorter than its text.  There, 64-bit hashes
-stand for the words.
+Baum-Welch is one pass over the chunks.  A chunk's expected emissions, by word and state, are dealt
+by word into buckets, summed there over all chunks, and joined to the chunks again; so no task holds
+the vocabulary of the corpus.  64-bit hashes stand for the words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,25 +25,26 @@ from rentwise.llm.frames import saved, text_groups
 from rentwise.sources.tables import read_table
 
 END = b"\n"  # no word holds white space
-CLASSES = 8192
+#: About how many words of chunks are summed in one bucket.
+BUCKET_WORDS = 500_000
 STATES = 6
 ROUNDS = 8
 CHUNK_BYTES = 8 << 20
 #: In training, longer texts are cut into runs of this many tokens; all of them are used.
 RUN_TOKENS = 256
-#: How many tokens' worth of the overall class shares smooths each state's own.
-SMOOTHING = 200.0
+#: How many tokens in the states' overall shares smooth each word's own; keeps rare words from a single state.
+SMOOTHING = 5.0
 #: Runs that are trained on together; bounds the memory of a task.
 RUNS_AT_ONCE = 1500
 
-CHUNK = "chunk long, ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, classes binary, words array<long>, counts array<long>"
+CHUNK = "chunk long, ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, words array<long>, counts array<long>"
 
 
 @dataclass
 class HiddenMarkovModel:
     start: np.ndarray
     move: np.ndarray
-    emit: np.ndarray  # a row for each class, a column for each state
+    emit: np.ndarray  # a row for each word, a column for each state
 
 
 def _chunk(number: int, ids: list[int | None], held: list[bool], texts: list[str]) -> pa.RecordBatch:
@@ -61,7 +60,7 @@ def _chunk(number: int, ids: list[int | None], held: list[bool], texts: list[str
     counts = np.bincount(every[np.repeat(~np.array(held), lengths)], minlength=len(vocabulary))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary), np.uint64, len(vocabulary)).view(np.int64)
     row = {"chunk": number, "ids": ids, "held_out": held, "lengths": lengths, "tokens": every.astype(np.int32).tobytes()}
-    row |= {"classes": (hashes % CLASSES).astype(np.int16).tobytes(), "words": hashes, "counts": counts}
+    row |= {"words": hashes, "counts": counts}
     return pa.RecordBatch.from_pylist([row], schema=_CHUNK_ARROW)
 
 
@@ -89,7 +88,7 @@ def chunked(documents: DataFrame, held_out: Column) -> DataFrame:
 
 _CHUNK_ARROW = pa.schema([
     ("chunk", pa.int64()), ("ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int32())),
-    ("tokens", pa.binary()), ("classes", pa.binary()), ("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())),
+    ("tokens", pa.binary()), ("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())),
 ])
 
 
@@ -99,15 +98,15 @@ def lockstep(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
 
 
-def forward(model: HiddenMarkovModel, classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The log10 likelihood of each sequence of classes, by the scaled forward recursion."""
+def forward(model: HiddenMarkovModel, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The log10 likelihood of each sequence of words, by the scaled forward recursion."""
     order, running = lockstep(lengths)
     starts, total = starts[order], np.zeros(len(lengths))
     emit, move = np.ascontiguousarray(model.emit.T), model.move.T
     state = np.repeat(model.start[:, None], len(lengths), axis=1)  # a row for each state
     for step, size in enumerate(running):
         state = move @ state[:, :size] if step else state[:, :size]
-        state *= emit.take(classes[starts[:size] + step], axis=1)
+        state *= emit.take(words[starts[:size] + step], axis=1)
         scale = state.sum(axis=0)
         total[:size] += np.log10(scale)
         state /= scale
@@ -116,7 +115,7 @@ def forward(model: HiddenMarkovModel, classes: np.ndarray, starts: np.ndarray, l
     return result
 
 
-def expected_counts(model: HiddenMarkovModel, classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def expected_counts(model: HiddenMarkovModel, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Baum-Welch's expected counts of first states, of moves and of emissions over all sequences."""
     order, running = lockstep(lengths)
     starts = starts[order]
@@ -128,7 +127,7 @@ def expected_counts(model: HiddenMarkovModel, classes: np.ndarray, starts: np.nd
     state = np.repeat(model.start[:, None], len(lengths), axis=1)
     for step, size in enumerate(running):
         state = model.move.T @ state[:, :size] if step else state[:, :size].copy()
-        seen.append(classes[starts[:size] + step])
+        seen.append(words[starts[:size] + step])
         likely.append(emit.take(seen[-1], axis=1, mode="clip"))
         state *= likely[-1]
         scale = state.sum(axis=0)
@@ -166,39 +165,100 @@ def _bytes(column: pa.BinaryArray, row: int, kind: type) -> np.ndarray:
     return np.frombuffer(column[row].as_buffer(), kind)
 
 
-def train(chunks: DataFrame, class_shares: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> HiddenMarkovModel:
+@dataclass
+class WordEmissions:
+    """What turns a chunk's word counts and expected emissions into its rows of the emission matrix."""
+
+    mass: float  # of all smoothed word counts
+    buckets: int
+    prior: np.ndarray  # the states' shares of all tokens
+    totals: np.ndarray | None = None  # smoothed tokens of each state; None before the first round
+
+    def of_chunk(self, batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """The corpus counts of the chunk's words, and their probabilities in each state."""
+        words = _array(batch["words"], i)
+        counts = np.zeros(len(words))
+        counts[_array(batch["places"], i)] = _array(batch["totals"], i)
+        shares = ((counts + 0.5) / self.mass)[:, None]
+        if self.totals is None:  # a first guess for each word and state, from the word's hash
+            odd = np.random.default_rng(7).integers(1 << 62, size=len(self.prior), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+            dice = (words.astype(np.uint64)[:, None] * odd >> np.uint64(40)) / 2**24
+            return counts, shares * np.exp(2.4 * (dice - 0.5))
+        expected = np.empty((len(words), len(self.prior)))
+        parts = b"".join(part["expected"] for part in batch["parts"][i].as_py())
+        expected[np.argsort(words % self.buckets, kind="stable")] = np.frombuffer(parts, np.float32).reshape(expected.shape)
+        expected[counts == 0] = 0.5 * self.prior
+        return counts, expected / (self.totals + 0.5 * self.prior)
+
+    def smoothed(self, counts: np.ndarray, emitted: np.ndarray) -> np.ndarray:
+        """A chunk's part of the smoothed emissions: over all chunks, a word's parts sum to its count and a half."""
+        part = emitted.sum(axis=1) / np.maximum(counts, 1)
+        return (emitted + SMOOTHING * part[:, None] * self.prior) * ((counts + 0.5) / (counts + SMOOTHING))[:, None]
+
+
+_EXPECTED = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("words", pa.binary()), ("expected", pa.binary())])
+
+
+def summed_by_word(expected: DataFrame, states: int) -> DataFrame:
+    """For each chunk, its words' expected emissions summed over all chunks, in ``parts`` by bucket."""
+
+    def total(rows: pa.Table) -> pa.Table:
+        words = [np.frombuffer(x, np.int64) for x in rows["words"].to_pylist()]
+        values = np.concatenate([np.frombuffer(x, np.float32) for x in rows["expected"].to_pylist()]).reshape(-1, states)
+        distinct, place = np.unique(np.concatenate(words), return_inverse=True)
+        sums = np.column_stack([np.bincount(place, column, minlength=len(distinct)) for column in values.T]).astype(np.float32)
+        ends = np.cumsum([len(x) for x in words])
+        parts = [sums[place[end - len(x) : end]].tobytes() for x, end in zip(words, ends)]
+        return pa.table({"chunk": rows["chunk"], "bucket": rows["bucket"], "expected": pa.array(parts, pa.binary())})
+
+    sums = expected.where("bucket >= 0").groupBy("bucket").applyInArrow(total, "chunk long, bucket long, expected binary")
+    return sums.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("bucket", "expected"))).alias("parts"))
+
+
+def train(chunks: DataFrame, emissions: WordEmissions, rounds: int = ROUNDS) -> tuple[HiddenMarkovModel, WordEmissions, DataFrame]:
     """Fit the model to all texts that are not held out.
 
-    ``class_shares`` are the classes' shares of all training tokens.  The expected counts of a round
-    are summed by state and class, so the driver receives a fixed number of rows.
+    Returns the model without its emissions, and these with the chunks that hold their expected counts.
+    The driver receives only each task's expected first states, moves and sums by state.
     """
-    dice = np.random.default_rng(7)
-    emit = class_shares[:, None] * dice.lognormal(0, 0.7, (len(class_shares), states))
-    model = HiddenMarkovModel(np.full(states, 1 / states), np.full((states, states), 0.04 / max(1, states - 1)), emit / emit.sum(axis=0))
+    states = len(emissions.prior)
+    model = HiddenMarkovModel(np.full(states, 1 / states), np.full((states, states), 0.04 / max(1, states - 1)), np.empty((0, states)))
     np.fill_diagonal(model.move, 0.96 if states > 1 else 1.0)
-    rows = chunks.select("lengths", "held_out", "tokens", "classes")
+    joined = chunks
     for _ in range(rounds):
 
-        def count(batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel = model) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((1 + states + len(class_shares), states))
+        def count(batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel = model, emissions: WordEmissions = emissions) -> Iterator[pa.RecordBatch]:
+            small = np.zeros((2 + states, states))
             for batch in batches:
                 for i in range(len(batch)):
-                    classes = _bytes(batch["classes"], i, np.int16)[_bytes(batch["tokens"], i, np.int32)]
+                    tokens, words = _bytes(batch["tokens"], i, np.int32), _array(batch["words"], i)
+                    counts, emit = emissions.of_chunk(batch, i)
+                    here = HiddenMarkovModel(model.start, model.move, emit)
                     starts, lengths = training_runs(_array(batch["lengths"], i), _array(batch["held_out"], i).astype(bool))
+                    emitted = np.zeros((len(words), states))
                     for some in range(0, len(starts), RUNS_AT_ONCE):
                         part = slice(some, some + RUNS_AT_ONCE)
-                        total += np.vstack(expected_counts(model, classes, starts[part], lengths[part]))
-            place = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total.ravel()[place])], names=["place", "expected"])
-
-        sums = rows.mapInArrow(count, "place long, expected double").groupBy("place").agg(F.sum("expected").alias("expected")).toArrow()
-        total = np.zeros((1 + states + len(class_shares)) * states)
-        total[sums["place"].to_numpy()] = sums["expected"].to_numpy()
-        first, moves, emitted = np.split(total.reshape(-1, states), (1, 1 + states))
-        emitted = emitted + SMOOTHING * class_shares[:, None]
+                        first, moves, new = expected_counts(here, tokens, starts[part], lengths[part])
+                        small[:-1] += np.vstack([first, moves])
+                        emitted += new
+                    emitted = emissions.smoothed(counts, emitted)
+                    small[-1] += emitted.sum(axis=0)
+                    bucket = words % emissions.buckets
+                    order = np.argsort(bucket, kind="stable")
+                    found, begin = np.unique(bucket[order], return_index=True)
+                    places = np.split(order, begin[1:])
+                    columns = [[batch["chunk"][i].as_py()] * len(found), found, [words[x].tobytes() for x in places], [emitted[x].astype(np.float32).tobytes() for x in places]]
+                    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, _EXPECTED.types)], schema=_EXPECTED)
+            yield pa.RecordBatch.from_pylist([{"chunk": -1, "bucket": -1, "words": b"", "expected": small.tobytes()}], schema=_EXPECTED)
+
+        expected = saved(joined.drop("ids").mapInArrow(count, "chunk long, bucket long, words binary, expected binary"), "expected-emissions")
+        small = [np.frombuffer(row.expected).reshape(-1, states) for row in expected.where("bucket < 0").select("expected").collect()]
+        first, moves, totals = np.split(sum(small, np.zeros((2 + states, states))), (1, 1 + states))
+        emissions = replace(emissions, prior=(totals[0] + 1) / (totals.sum() + states), totals=totals[0])
         moves = moves + 1 / states
-        model = HiddenMarkovModel((first[0] + 1) / (first.sum() + states), moves / moves.sum(axis=1, keepdims=True), emitted / emitted.sum(axis=0))
-    return model
+        model = HiddenMarkovModel((first[0] + 1) / (first.sum() + states), moves / moves.sum(axis=1, keepdims=True), model.emit)
+        joined = chunks.join(summed_by_word(expected, states), "chunk")
+    return model, emissions, joined
 
 
 def text_scores(documents: DataFrame, held_out: Column, states: int = STATES, rounds: int = ROUNDS) -> DataFrame:
@@ -213,34 +273,30 @@ def text_scores(documents: DataFrame, held_out: Column, states: int = STATES, ro
     chunks = chunked(documents, held_out)
     entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry")).select("chunk", "place", "entry.*")
     counts = saved(entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count")), "word-counts")
-    known = F.when(F.col("count") > 0, F.col("count") + 0.5).otherwise(0.0)
-    by_class = counts.groupBy(F.pmod("word", F.lit(CLASSES)).alias("class")).agg(F.sum(known).alias("mass"), F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("words")).collect()
-    mass = np.full(CLASSES, 0.5)  # for all unknown words of a class
-    for row in by_class:
-        mass[row["class"]] += row.mass
-    tokens, distinct = sum(row.tokens for row in by_class), sum(row.words for row in by_class)
-    model = train(chunks, mass / mass.sum(), states, rounds)
-    base = float(np.log10(tokens + 0.5 * (distinct + 1)))
+    tokens, distinct = (x or 0 for x in counts.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first())
+    mass = tokens + 0.5 * (distinct + 1)  # all unknown words count as one
+    size = chunks.agg(F.sum(F.size("words"))).first()[0] or 0
 
     looked_up = entries.select("chunk", "place", F.col("words").alias("word")).join(counts, "word")
     looked_up = looked_up.groupBy("chunk").agg(F.collect_list(F.struct("place", "count")).alias("found"))
     looked_up = looked_up.select("chunk", F.col("found.place").alias("places"), F.col("found.count").alias("totals"))
 
+    chunks = saved(chunks.drop("counts").join(looked_up, "chunk"), "counted-chunks")
+    model, emissions, joined = train(chunks, WordEmissions(mass, 1 + size // BUCKET_WORDS, np.full(states, 1 / states)), rounds)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 place, lengths = _bytes(batch["tokens"], i, np.int32), _array(batch["lengths"], i).astype(np.int64)
-                classes, starts = _bytes(batch["classes"], i, np.int16)[place], np.cumsum(lengths) - lengths
-                total = np.zeros(len(_array(batch["places"], i)))
-                total[_array(batch["places"], i)] = _array(batch["totals"], i)
-                words = np.log10(total + 0.5)[place]
-                plain = np.add.reduceat(words, starts)
-                hidden = forward(model, classes, starts, lengths) + np.add.reduceat(words - np.log10(mass)[classes], starts)
-                columns = [lengths, np.add.reduceat((total > 0)[place].astype(np.int64), starts), np.full(len(lengths), tokens), plain - lengths * base, hidden]
+                starts = np.cumsum(lengths) - lengths
+                total, emit = emissions.of_chunk(batch, i)
+                plain = np.add.reduceat(np.log10((total + 0.5) / mass)[place], starts)
+                hidden = forward(HiddenMarkovModel(model.start, model.move, emit), place, starts, lengths)
+                columns = [lengths, np.add.reduceat((total > 0)[place].astype(np.int64), starts), np.full(len(lengths), tokens), plain, hidden]
                 yield pa.RecordBatch.from_arrays([batch["ids"][i].values, batch["held_out"][i].values, *map(pa.array, columns)], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return chunks.drop("words", "counts").join(looked_up, "chunk").mapInArrow(score, schema)
+    return joined.mapInArrow(score, schema)
 
 
 def run_text_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ from math import log10
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from rentwise.llm import language_model as lm
@@ -75,6 +76,20 @@ def test_held_out_texts_are_likelier_than_by_frequency_alone(spark, mid_dir):
     assert out.score.sum() > 0.97 * out.base_score.sum()
 
 
+def test_words_have_emissions_of_their_own(spark, monkeypatch):
+    # made-up texts of two kinds, whose words agree in pairs in the last bits of their hashes
+    monkeypatch.setattr(lm, "CHUNK_BYTES", 20_000)
+    monkeypatch.setattr(lm, "BUCKET_WORDS", 50)
+    bits = lambda word: xxhash.xxh64_intdigest(word.encode()) % 8192
+    firsts = {bits(f"a{i}"): f"a{i}" for i in range(3000)}
+    pairs = [(firsts[bits(f"b{i}")], f"b{i}") for i in range(3000) if bits(f"b{i}") in firsts][:20]
+    dice = np.random.default_rng(1)
+    texts = [" ".join(dice.choice([pair[i % 2] for pair in pairs], 60)) for i in range(200)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = lm.text_scores(frame, F.col("doc_id") >= 180, states=2, rounds=8).where("held_out").toPandas()
+    assert ((rows.score - rows.base_score) / rows.n_tokens).min() > 0.2
+
+
 def test_empty_table_and_no_training_text(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert lm.text_scores(empty, F.lit(False), rounds=1).collect() == []
