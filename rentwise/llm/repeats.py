@@ -259,5 +259,9 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
 
 def run_without_repeats(spark: SparkSession, base: str) -> DataFrame:
-    """What is left of every document, by size and digest."""
-    return without_repeats(read_table(spark, base, "documents")).drop("kept")
+    """What is left of every document, with its size and digest.
+
+    Characters of which only some bytes are left show as U+FFFD in ``text``; the digest is of the bytes.
+    """
+    left = without_repeats(read_table(spark, base, "documents"))
+    return left.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")

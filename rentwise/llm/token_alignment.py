@@ -28,13 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.llm.byte_bpe import SPLIT_PATTERN, text_slices
-from rentwise.llm.frames import saved, text_groups
+from rentwise.llm.frames import bytes_by_place, from_bytes_by_place, saved, text_groups
 from rentwise.sources.tables import read_table
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters of text that are merged at once, and about how many links share a list of pairs.
-MERGE_CHARS = 2 << 20
-CHUNK_LINKS = 4_000_000
+MERGE_CHARS = 1 << 19
+CHUNK_LINKS = 1_000_000
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -180,10 +180,8 @@ class _Chunk:
 
     def batch(self) -> pa.RecordBatch:
         places, pairs = pd.factorize(np.concatenate(self.links) if self.links else np.zeros(0, np.int64))
-        # the places' lowest bytes first, then the higher ones, which are alike and take little room
-        planes = places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
         row = {"chunk": self.number} | self.columns
-        row |= {"links": planes, "pairs": pairs, "counts": np.bincount(places, minlength=len(pairs))}
+        row |= {"links": bytes_by_place(places.astype(np.int32)), "pairs": pairs, "counts": np.bincount(places, minlength=len(pairs))}
         return pa.RecordBatch.from_pylist([row], schema=_CHUNK_ARROW)
 
 
@@ -270,7 +268,7 @@ def aligned_tokens(documents: DataFrame, byte_file: str, piece_file: str) -> Dat
         for batch in batches:
             for i in range(len(batch)):
                 column = lambda name: batch[name][i].values
-                links = np.frombuffer(batch["links"][i].as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+                links = from_bytes_by_place(batch["links"][i], np.int32)
                 sums = [np.zeros(len(batch["pairs"][i]), np.int64) for _ in range(2)]
                 if batch["place"][i].is_valid:
                     for values, name in zip(sums, ("best", "count")):

@@ -1,6 +1,7 @@
 """The language model against sums over all state paths, plain counts, and held-out texts."""
 
 import itertools
+import os
 import zlib
 from collections import Counter
 from math import log10
@@ -11,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from rentwise.llm import language_model as lm
+from rentwise.session import checkpoint_root
 from rentwise.sources.tables import read_table
 
 
@@ -43,11 +45,36 @@ def test_likelihood_and_expected_counts_equal_sums_over_all_paths():
         np.testing.assert_allclose(found, expected, atol=1e-12)
 
 
-def test_runs_cover_every_training_token():
+def test_runs_cover_every_training_token_once(monkeypatch):
+    monkeypatch.setattr(lm, "RUN_TOKENS", 256)
     lengths, held = np.array([1, 700, 256, 3, 257]), np.array([False, False, True, False, False])
-    starts, sizes = lm.training_runs(lengths, held)
-    covered = sorted(i for s, n in zip(starts, sizes) for i in range(s, s + n))
-    assert covered == [*range(701), *range(957, 1217)] and sizes.max() <= lm.RUN_TOKENS
+    starts, sizes, (begin, end) = lm.training_runs(lengths, held)
+    covered = sorted(i for s, a, b in zip(starts, begin, end) for i in range(s + a, s + b))
+    assert covered == [*range(701), *range(957, 1217)] and (end - begin).max() == 256
+    assert (starts >= 0).all() and sizes.max() == 256 + 2 * lm.OVERLAP and (end <= sizes).all()
+
+
+def test_states_are_carried_across_cuts(monkeypatch):
+    dice = np.random.default_rng(5)
+    model = small_model(states=3, classes=8)
+    model.move = 0.15 * model.move + 0.85 * np.eye(3)
+    words, lengths = dice.integers(0, 8, 3000), np.array([2000, 1000])
+    whole = lm.expected_counts(model, words, np.array([0, 2000]), lengths)
+    monkeypatch.setattr(lm, "RUN_TOKENS", 100)
+    for found, expected in zip(lm.expected_counts(model, words, *lm.training_runs(lengths, np.zeros(2, bool))), whole):
+        np.testing.assert_allclose(found, expected, rtol=0.002)
+
+
+def test_stored_data_does_not_grow_with_the_rounds(spark):
+    size = lambda folder: sum(os.path.getsize(os.path.join(place, name)) for place, _, names in os.walk(folder) for name in names)
+    dice = np.random.default_rng(6)  # made-up words
+    frame = spark.createDataFrame([(i, " ".join(f"w{x}" for x in dice.integers(0, 5000, 400))) for i in range(200)], "doc_id long, text string")
+    root, taken = os.path.join(checkpoint_root(spark).removeprefix("file:"), "rentwise-work"), []
+    for rounds in (2, 6):
+        before = size(root)
+        lm.text_scores(frame, F.lit(False), states=2, rounds=rounds).count()
+        taken.append(size(root) - before)
+    assert 0 < taken[1] < 1.1 * taken[0]
 
 
 def test_base_scores_equal_plain_counts(spark, monkeypatch):
