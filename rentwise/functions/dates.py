@@ -33,6 +33,6 @@ def previous_month_bounds(as_of: dt.date) -> tuple[dt.date, dt.date]:
 
 
 def parse_date(text: Column | str, pattern: str = "yyyy-M-dd") -> Column:
-    """A date from text in ``pattern``; the default accepts an unpadded month (2024-7-01)."""
+    """A date from text in ``pattern``, or null if it is none; the default accepts an unpadded month (2024-7-01)."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.to_date(c, pattern)
+    return F.try_to_date(c, pattern)

@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from rentwise.operators.versions import current_payments, current_rentals
 
 
+def named_categories(film_category: DataFrame, category: DataFrame) -> DataFrame:
+    """``film_id, category_id, category_name`` for each film's categories, whether or not the film is in the catalogue."""
+    cats = category.select("category_id", F.col("name").alias("category_name"))
+    return film_category.select("film_id", "category_id").join(F.broadcast(cats), "category_id")
+
+
 def film_categories(film: DataFrame, film_category: DataFrame, category: DataFrame) -> DataFrame:
     """``film_id, category_id, category_name`` for every film that exists and each of its categories."""
-    films = film.select("film_id")
-    links = film_category.select("film_id", "category_id")
-    cats = category.select("category_id", F.col("name").alias("category_name"))
-    return links.join(films, "film_id").join(F.broadcast(cats), "category_id")
+    return named_categories(film_category, category).join(film.select("film_id"), "film_id").select("film_id", "category_id", "category_name")
 
 
 def copy_categories(

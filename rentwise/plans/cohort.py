@@ -370,3 +370,63 @@ def run_hypertension_chi_square(spark: SparkSession, base: str) -> DataFrame:
 def run_diabetes_chi_square(spark: SparkSession, base: str) -> DataFrame:
     cohort = clean_cohort(read_heart_exam(spark, base))
     return chi_square_test(cohort, F.col("diabetes"), F.col("heart_disease"))
+
+
+# ---------------------------------------------------------------- age-adjusted risk
+
+
+def adjusted_odds(cohort: DataFrame) -> DataFrame:
+    """Odds of heart disease with each factor against those without it, plain and with age taken into account.
+
+    The adjusted ratio pools the age bands' own tables, each weighted by its patients, so a factor that only
+    comes with age has a ratio near one.  One row for each factor: ``patients``, ``crude_odds_ratio`` and
+    ``adjusted_odds_ratio``; a ratio without a divisor is null.  Ages outside the bands are left out, and
+    for a factor also the patients for whom it is neither present nor absent.
+    """
+    stated = lambda column: F.when(F.col(column).isin(0, 1), F.col(column) == 1)
+    factors = {
+        "diabetes": stated("diabetes"),
+        "hypertension": F.coalesce(F.col("systolic") > HYPERTENSION_LIMIT, F.lit(False)),
+        "sex": stated("sex"),
+        "exercise_induced_angina": stated("exercise_induced_angina"),
+    }
+    ill, well = F.col("heart_disease") == 1, F.col("heart_disease") != 1
+    patients = cohort.select(age_band(F.col("age")).alias("band"), ill.alias("ill"), well.alias("well"), *(found.alias(name) for name, found in factors.items()))
+    # one pass: a row for each band and factor follows from the six bands' counts
+    cells = lambda name: F.struct(
+        F.lit(name).alias("factor"),
+        *(F.count_if(state & has).cast("double").alias(cell) for cell, state, has in (
+            ("a", F.col("ill"), F.col(name)), ("b", F.col("well"), F.col(name)), ("c", F.col("ill"), ~F.col(name)), ("d", F.col("well"), ~F.col(name)),
+        )),
+    )
+    bands = patients.where("band IS NOT NULL").groupBy("band").agg(F.array(*map(cells, factors)).alias("cells")).select(F.inline("cells"))
+    names = cohort.sparkSession.createDataFrame([(name,) for name in factors], "factor string")  # also when no patient is left
+    ratio = lambda over, under: F.when(under != 0, over / under)
+    n = F.expr("nullif(a + b + c + d, 0D)")
+    pooled = bands.groupBy("factor").agg(
+        F.sum(F.expr("a + b + c + d")).cast("long").alias("patients"),
+        ratio(F.sum("a") * F.sum("d"), F.sum("b") * F.sum("c")).alias("crude_odds_ratio"),
+        ratio(F.sum(F.col("a") * F.col("d") / n), F.sum(F.col("b") * F.col("c") / n)).alias("adjusted_odds_ratio"),
+    )
+    return names.join(pooled, "factor", "left").fillna(0, ["patients"])
+
+
+def run_age_adjusted_risk(spark: SparkSession, base: str) -> DataFrame:
+    return adjusted_odds(clean_cohort(read_heart_exam(spark, base)))
+
+
+AGE_ADJUSTED_RISK_SQL = f"""
+WITH cohort AS ({COHORT_CLEANING_SQL}), judged AS (
+  SELECT CASE WHEN age BETWEEN 29 AND 37 THEN 1 WHEN age BETWEEN 38 AND 45 THEN 2 WHEN age BETWEEN 46 AND 53 THEN 3
+              WHEN age BETWEEN 54 AND 61 THEN 4 WHEN age BETWEEN 62 AND 69 THEN 5 WHEN age BETWEEN 70 AND 77 THEN 6 END AS band,
+         heart_disease, factor, present
+  FROM cohort, LATERAL (VALUES ('diabetes', diabetes), ('sex', sex), ('exercise_induced_angina', exercise_induced_angina),
+                               ('hypertension', CASE WHEN systolic > 130 THEN 1 ELSE 0 END)) f(factor, present)
+  WHERE present IN (0, 1) AND age BETWEEN 29 AND 77), bands AS (
+  SELECT factor, band, CAST(COUNT(*) AS DOUBLE) AS n, COUNT(*) FILTER (WHERE heart_disease = 1 AND present = 1) AS a,
+         COUNT(*) FILTER (WHERE heart_disease <> 1 AND present = 1) AS b, COUNT(*) FILTER (WHERE heart_disease = 1 AND present = 0) AS c,
+         COUNT(*) FILTER (WHERE heart_disease <> 1 AND present = 0) AS d FROM judged GROUP BY factor, band)
+SELECT factor, CAST(SUM(n) AS BIGINT) AS patients, CAST(SUM(a) * SUM(d) AS DOUBLE) / NULLIF(SUM(b) * SUM(c), 0) AS crude_odds_ratio,
+       SUM(a * d / n) / NULLIF(SUM(b * c / n), 0) AS adjusted_odds_ratio
+FROM bands GROUP BY factor
+"""

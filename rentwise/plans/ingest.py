@@ -27,8 +27,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from pyspark.errors import AnalysisException
-
 from rentwise.functions.literals import instant, wall_clock
 from rentwise.operators.ranges import read_in_ranges
 from rentwise.operators.versions import latest_versions
@@ -38,6 +36,7 @@ from rentwise.session import work_path
 from rentwise.sources.catalog import column_listing
 from rentwise.sources.tables import ALL_TABLES, RENTAL_TABLES, TableSource
 from rentwise.sources.text import read_csv_header, read_csv_typed, read_text, write_text
+from rentwise.sources.versioned import rows_at
 
 # ---------------------------------------------------------------- full and filtered imports
 
@@ -214,22 +213,12 @@ def run_parallel_range_import(spark: SparkSession, base: str, n: int = PARALLEL_
 # ---------------------------------------------------------------- saved marks
 
 
-def _saved_state(spark: SparkSession, path: str) -> DataFrame | None:
-    """All states saved under ``path``, or None if there never was one; other read errors are raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def save_mark(spark: SparkSession, state_path: str, mark, data_type) -> None:
     """Record a high-water mark - called only after the data it covers is written.
 
     Each mark is added under the next number, so a save that stops half-way leaves the last one.
     """
-    earlier = _saved_state(spark, state_path)
+    earlier = rows_at(spark, state_path)
     number = 0 if earlier is None else 1 + earlier.agg(F.max("number")).first()[0]
     schema = StructType([StructField("number", LongType(), True), StructField("mark", data_type, True)])
     spark.createDataFrame([(number, mark)], schema).coalesce(1).write.mode("append").parquet(state_path)
@@ -237,7 +226,7 @@ def save_mark(spark: SparkSession, state_path: str, mark, data_type) -> None:
 
 def load_mark(spark: SparkSession, state_path: str, default=None):
     """The newest saved mark, or ``default`` when none has been saved."""
-    saved = _saved_state(spark, state_path)
+    saved = rows_at(spark, state_path)
     return default if saved is None else saved.orderBy(F.desc("number")).first()["mark"]
 
 
@@ -301,7 +290,7 @@ def _save_snapshot_state(spark: SparkSession, target: str, version: int, mark: d
 
 def snapshot_state(spark: SparkSession, target: str):
     """(version, mark, path) of the newest complete snapshot, or None."""
-    saved = _saved_state(spark, os.path.join(target, "_state"))
+    saved = rows_at(spark, os.path.join(target, "_state"))
     return None if saved is None else saved.orderBy(F.desc("version")).first()
 
 

@@ -64,6 +64,27 @@ def run_payment_partition_balance(spark: SparkSession, base: str) -> DataFrame:
     return partition_balance(payments, max(2, partitions_for_rows(payments.count())))
 
 
+BALANCED_FILES = 12
+
+
+def write_balanced(df: DataFrame, files: int, target: str) -> DataFrame:
+    """Write all rows to ``files`` files of nearly equal size; returns ``file_no`` from 0 and ``row_count`` read back.
+
+    Rows are dealt out one by one, whatever they hold, so no frequent value makes a file larger.  Spark sorts
+    them before dealing, so a task that is tried again deals them alike and no row is lost or doubled.
+    """
+    spark = df.sparkSession
+    rebalance(df, files).write.option("maxRecordsPerFile", 0).parquet(target)
+    number = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("int")
+    counts = spark.read.schema(df.schema).parquet(target).groupBy(number.alias("file_no")).agg(F.count("*").alias("row_count"))
+    numbers = spark.range(files).select(F.col("id").cast("int").alias("file_no"))  # an empty file has no rows to count
+    return numbers.join(counts, "file_no", "left").fillna(0, ["row_count"])
+
+
+def run_payment_balanced_files(spark: SparkSession, base: str) -> DataFrame:
+    return write_balanced(TableSource(spark, base).payment, BALANCED_FILES, work_path(spark, "payment-files"))
+
+
 # ---------------------------------------------------------------- month folders
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rentwise.functions import MONEY, divide_half_up, full_name, money_sum, month_key
 from rentwise.operators.chain import (
     film_categories,
+    named_categories,
     paid_rentals,
     payment_category_rows,
     payment_category_rows_broadcast,
@@ -195,7 +196,7 @@ def category_sales_summary(src: TableSource) -> DataFrame:
         .groupBy("film_id", "rental_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue"))
     )
-    cats = film_categories(src.film, src.film_category, src.category).select("film_id", "category_name")
+    cats = named_categories(src.film_category, src.category).select("film_id", "category_name")
     per_cat_rental = (
         per_rental.join(cats, "film_id")
         .groupBy("category_name", "rental_id")
@@ -227,7 +228,8 @@ WITH {CURRENT_PAYMENTS_CTE}, {CURRENT_RENTALS_CTE},
 agg AS (
   SELECT c.name AS category_name, COUNT(*) AS transactions, COUNT(DISTINCT p.rental_id) AS total_items,
          CAST(SUM(p.amount) AS DECIMAL(18,2)) AS total_revenue
-  FROM {CHAIN_FROM} GROUP BY 1)
+  FROM cur_pay p JOIN cur_rent r ON p.rental_id = r.rental_id JOIN inventory i ON r.inventory_id = i.inventory_id
+  JOIN film_category fc ON fc.film_id = i.film_id JOIN category c ON c.category_id = fc.category_id GROUP BY 1)
 SELECT category_name, transactions, total_items, total_revenue,
        {half_up('total_revenue', 'transactions')} AS avg_transaction_value
 FROM agg ORDER BY total_revenue DESC, category_name

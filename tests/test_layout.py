@@ -5,6 +5,7 @@ from compare import assert_same_rows, spark_rows
 from pyspark.sql import functions as F
 
 from rentwise.plans import layout
+from rentwise.session import work_path
 
 CASES = [
     (layout.run_payments_month_layout, layout.PAYMENTS_MONTH_LAYOUT_SQL),
@@ -77,3 +78,15 @@ def test_rebalanced_payments_are_spread_evenly(spark, small_dir):
     stored, even = found["stored"], found["rebalanced"]
     assert stored.rows == even.rows > 0 and even.partitions == 2
     assert even.largest - even.smallest <= stored.partitions
+
+
+@pytest.mark.parametrize("rows,files", [(30_000, 12), (0, 3), (2, 5)])
+def test_balanced_files_hold_every_row_once(spark, rows, files):
+    # one made-up customer has almost all rows
+    frame = spark.range(rows, numPartitions=3).selectExpr("id DIV 2 AS payment_id", "IF(id % 50 = 0, id, 18) AS customer_id")
+    target = work_path(spark, "balanced")
+    counts = {row.file_no: row.row_count for row in layout.write_balanced(frame, files, target).collect()}
+    assert sorted(counts) == list(range(files)) and sum(counts.values()) == rows
+    assert max(counts.values()) - min(counts.values()) <= 3
+    stored = spark.read.schema(frame.schema).parquet(target)
+    assert stored.exceptAll(frame).count() == 0
