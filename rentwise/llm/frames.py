@@ -37,32 +37,43 @@ def utf8_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def saved(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` once to the shared work folder and return the stored rows.
+def saved(frame: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``frame`` once to the shared work folder, with these Parquet options, and return the stored rows.
 
     Later steps read the files, so neither a lost executor nor a second use computes it again.
     """
     path = work_path(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
-    """Queries run inside leave no shuffle files behind; for those whose result is stored and read from there."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting, "false")
-    spark.conf.set(setting, "true")
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Queries run inside have this session setting; afterwards it is what it was."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+def shuffles_dropped(spark: SparkSession):
+    """Queries run inside leave no shuffle files behind; for those whose result is stored and read from there."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def small_batches(spark: SparkSession, rows: int = 500):
+    """Queries run inside hand few texts at a time to Python, so that long ones don't pile up."""
+    return setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
 def bytes_by_place(values: np.ndarray) -> bytes:
-    """Integers as all their lowest bytes first, then the higher ones, which are alike and compress well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """An array's rows as all their first bytes, then all second bytes and so on: alike ones meet and compress well."""
+    return values.view(np.uint8).reshape(len(values) or 1, -1).T.tobytes()
 
 
-def from_bytes_by_place(value: pa.BinaryScalar, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(value.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+def from_bytes_by_place(value: pa.BinaryScalar | bytes, kind: np.dtype | type) -> np.ndarray:
+    buffer = value if isinstance(value, bytes) else value.as_buffer()
+    rows = np.frombuffer(buffer, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.frombuffer(rows.T.tobytes(), kind)

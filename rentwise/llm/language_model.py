@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm.frames import bytes_by_place, from_bytes_by_place, saved, shuffles_dropped, text_groups
+from rentwise.llm.frames import bytes_by_place, from_bytes_by_place, saved, shuffles_dropped, small_batches, text_groups
 from rentwise.session import work_path
 from rentwise.sources.tables import read_table
 
@@ -87,7 +87,8 @@ def chunked(documents: DataFrame, held_out: Column) -> DataFrame:
             yield _chunk(number, ids, held, texts)
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    return saved(rows.mapInArrow(pack, CHUNK), "token-chunks")
+    with small_batches(documents.sparkSession):
+        return saved(rows.mapInArrow(pack, CHUNK), "token-chunks", compression="zstd")
 
 
 _CHUNK_ARROW = pa.schema([
@@ -204,8 +205,8 @@ class Buckets:
         return pa.RecordBatch.from_pylist(rows, schema=_PART)
 
     def collect(self, parts: pa.Scalar, words: np.ndarray, kind: np.dtype) -> np.ndarray:
-        values = np.empty(len(words), kind)
-        values[np.argsort(words % self.count, kind="stable")] = np.frombuffer(b"".join(part["values"] for part in parts.as_py()), kind)
+        values = np.empty(len(words), kind)  # every chunk has at least the word for the end of texts
+        values[np.argsort(words % self.count, kind="stable")] = np.concatenate([np.frombuffer(part["values"], kind) for part in parts.as_py()])
         return values
 
 
@@ -232,7 +233,7 @@ def combined_by_word(parts: DataFrame, kind: np.dtype, combine: Callable[[np.nda
 
     schema = PART.replace(" words binary,", "")
     with shuffles_dropped(parts.sparkSession):
-        parts.groupBy("bucket").applyInArrow(total, schema).write.mode("overwrite").parquet(path)
+        parts.groupBy("bucket").applyInArrow(total, schema).write.mode("overwrite").parquet(path, compression="zstd")
     stored = parts.sparkSession.read.schema(schema).parquet(path)
     sums = stored.where("chunk < 0").select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()
     by_chunk = stored.where("chunk >= 0").groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("bucket", "values"))).alias("parts"))
@@ -251,8 +252,8 @@ class WordEmissions:
 
     @property
     def kind(self) -> np.dtype:
-        """A word's share in each state; 16 bits are as precise as training is."""
-        return np.dtype((np.float16, (len(self.prior),)))
+        """A word's share in each state but the last; 16 bits are as precise as training is."""
+        return np.dtype((np.float16, (max(1, len(self.prior) - 1),)))
 
     def of_chunk(self, batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
         """The corpus counts of the chunk's words, and their probabilities in each state."""
@@ -262,13 +263,18 @@ class WordEmissions:
             odd = np.random.default_rng(7).integers(1 << 62, size=len(self.prior), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
             dice = (words.astype(np.uint64)[:, None] * odd >> np.uint64(40)) / 2**24
             return counts, ((counts + 0.5) / self.mass)[:, None] * np.exp(2.4 * (dice - 0.5))
-        shares = np.empty(len(words), self.kind)
-        shares[:] = self.buckets.collect(batch["parts"][i], words, self.kind)
-        expected = smoothed(counts, shares, self.smoothing)
+        shares = self.buckets.collect(batch["parts"][i], words, self.kind)
+        expected = smoothed(counts, with_last(shares, len(self.prior)), self.smoothing)
         expected[counts == 0] = 0.5 * self.prior
         return counts, expected / (self.totals + 0.5 * self.prior)
 
 
+def with_last(shares: np.ndarray, states: int) -> np.ndarray:
+    """Shares of all states, of which the last has what the others leave."""
+    shares = shares.astype(np.float32)
+    return np.column_stack([shares, np.maximum(1 - shares.sum(axis=1), 0)])[:, :states]
+
+
 def smoothed(counts: np.ndarray, shares: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Tokens of each word by state: together a half more than its count, and the closer to ``prior`` the rarer it is."""
     return (counts[:, None] * shares + SMOOTHING * prior) * ((counts + 0.5) / (counts + SMOOTHING))[:, None]
@@ -304,7 +310,7 @@ def train(chunks: DataFrame, emissions: WordEmissions, rounds: int = ROUNDS) ->
                         emitted += new
                     values = np.zeros(len(words), sent)
                     values["count"] = emitted.sum(axis=1)
-                    values["shares"] = emitted / np.maximum(values["count"], 1e-9)[:, None]
+                    values["shares"] = (emitted / np.maximum(values["count"], 1e-9)[:, None])[:, : values["shares"].shape[1]]
                     yield emissions.buckets.deal(batch["chunk"][i].as_py(), words, values)
             yield pa.RecordBatch.from_pylist([{"chunk": -1, "bucket": -1, "sums": [*small.ravel(), *np.zeros(states)]}], schema=_PART)
 
@@ -313,7 +319,7 @@ def train(chunks: DataFrame, emissions: WordEmissions, rounds: int = ROUNDS) ->
             tokens = np.column_stack([np.bincount(place, values["count"] * column, size) for column in values["shares"].T.astype(np.float32)])
             shares = (tokens / np.maximum(counts, 1e-9)[:, None]).astype(np.float16)
             known = counts > 0.5
-            totals = smoothed(np.round(counts[known]), shares[known], prior).sum(axis=0)
+            totals = smoothed(np.round(counts[known]), with_last(shares[known], len(prior)), prior).sum(axis=0)
             return shares, np.append(np.zeros((1 + states) * states), totals)
 
         shares, sums = combined_by_word(joined.drop("ids").mapInArrow(count, PART), sent, average, folders[number % 2])

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.llm.byte_bpe import SPLIT_PATTERN, text_slices
-from rentwise.llm.frames import bytes_by_place, from_bytes_by_place, saved, text_groups
+from rentwise.llm.frames import bytes_by_place, from_bytes_by_place, saved, small_batches, text_groups
 from rentwise.sources.tables import read_table
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -233,6 +233,7 @@ def aligned_chunks(documents: DataFrame, byte_file: str, piece_file: str) -> Dat
                     close_documents()
                 if chunk.size >= CHUNK_LINKS:
                     yield chunk.batch()
+                    pa.default_memory_pool().release_unused()
                     chunk = _Chunk(chunk.number + 1)
         if parts:
             align_parts()
@@ -240,7 +241,8 @@ def aligned_chunks(documents: DataFrame, byte_file: str, piece_file: str) -> Dat
         yield chunk.batch()
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return saved(rows.mapInArrow(align, CHUNK), "aligned-tokens")
+    with small_batches(documents.sparkSession):
+        return saved(rows.mapInArrow(align, CHUNK), "aligned-tokens")
 
 
 def pair_counts(chunks: DataFrame) -> DataFrame:
@@ -261,20 +263,22 @@ def aligned_tokens(documents: DataFrame, byte_file: str, piece_file: str) -> Dat
     """
     chunks = aligned_chunks(documents, byte_file, piece_file)
     entries = chunks.select("chunk", F.posexplode("pairs").alias("place", "pair"))
-    found = entries.join(pair_counts(chunks), "pair").groupBy("chunk").agg(F.collect_list(F.struct("place", "count", "best")).alias("found"))
-    found = found.select("chunk", *(F.col(f"found.{name}").alias(name) for name in ("place", "count", "best")))
+    # a pair's count, and in the lowest bit whether it is the best
+    value = (F.col("count") * 2 + F.col("best").cast("long")).alias("value")
+    found = entries.join(pair_counts(chunks), "pair").groupBy("chunk").agg(F.collect_list(F.struct("place", value)).alias("found"))
+    found = found.select("chunk", F.col("found.place").alias("place"), F.col("found.value").alias("value"))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 column = lambda name: batch[name][i].values
                 links = from_bytes_by_place(batch["links"][i], np.int32)
-                sums = [np.zeros(len(batch["pairs"][i]), np.int64) for _ in range(2)]
+                values = np.zeros(0, np.int64)
                 if batch["place"][i].is_valid:
-                    for values, name in zip(sums, ("best", "count")):
-                        values[column("place").to_numpy()] = column(name).to_numpy(zero_copy_only=False)
+                    values = np.empty(len(batch["place"][i]), np.int64)
+                    values[column("place").to_numpy()] = column("value").to_numpy()
                 ends = np.cumsum(column("n_links").to_numpy())
-                by_document = [np.diff(np.append(0, np.cumsum(values[links]))[ends], prepend=0) for values in sums]
+                by_document = [np.diff(np.append(0, np.cumsum(part[links]))[ends], prepend=0) for part in (values & 1, values >> 1)]
                 names = ("n_a", "n_b", "n_groups", "n_links")
                 yield pa.RecordBatch.from_arrays(
                     [column("ids"), *map(column, names), *map(pa.array, by_document), column("groups_sha256")],
@@ -282,7 +286,7 @@ def aligned_tokens(documents: DataFrame, byte_file: str, piece_file: str) -> Dat
                 )
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    return chunks.drop("counts").join(found, "chunk", "left").mapInArrow(add_up, schema)
+    return chunks.drop("pairs", "counts").join(found, "chunk", "left").mapInArrow(add_up, schema)
 
 
 def run_aligned_tokens(spark: SparkSession, base: str) -> DataFrame:

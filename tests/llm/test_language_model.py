@@ -120,5 +120,7 @@ def test_words_have_emissions_of_their_own(spark, monkeypatch):
 def test_empty_table_and_no_training_text(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert lm.text_scores(empty, F.lit(False), rounds=1).collect() == []
+    single = lm.text_scores(spark.createDataFrame([(1, "a b b")], "doc_id long, text string"), F.lit(False), states=1, rounds=2).first()
+    assert np.isfinite(single.score)
     row = lm.text_scores(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(True), rounds=1).first()
     assert (row.n_known, row.train_tokens, row.base_score) == (0, 0, 0) and np.isfinite(row.score)
