@@ -51,7 +51,8 @@ def linked_messages(messages: DataFrame, schemas: Schemas) -> DataFrame:
     ``role``, ``order_turn``, ``order_step`` (1 for a result that stands behind its call), ``n_calls``,
     ``errors`` (one for each call with bad arguments: ``id: what``), ``n_unanswered``, ``orphan`` (a result
     without a call) and ``message``.  If a conversation gives an identifier twice, the first call has it.
-    Rows without ``conv_id`` are kept but link to nothing; a null text is left out of the JSON.
+    Rows without ``conv_id`` are kept but link to nothing; a null text is left out of the JSON.  Arguments that
+    are not valid JSON stay as they are, as a JSON string; missing ones are an empty object.
     """
     columns = ["conv_id", "turn", "role", "text", "calls", "call_id"]
     rows = messages.select(*columns)
@@ -65,7 +66,7 @@ def linked_messages(messages: DataFrame, schemas: Schemas) -> DataFrame:
         lambda text: text.contains(": "),
     )
     as_json = F.transform("calls", lambda call: F.struct(
-        F.coalesce(F.try_parse_json(call["arguments"]), F.parse_json(F.lit("{}"))).alias("arguments"), call["id"].alias("id"), call["name"].alias("name")
+        F.coalesce(F.try_parse_json(call["arguments"]), call["arguments"].cast("variant"), F.parse_json(F.lit("{}"))).alias("arguments"), call["id"].alias("id"), call["name"].alias("name")
     ))
     message = F.to_json(F.struct(
         F.col("text").alias("content"), "role", F.col("call_id").alias("tool_call_id"), F.when(F.size("calls") > 0, as_json).alias("tool_calls")

@@ -50,5 +50,14 @@ def test_arguments_are_checked(spark):
     assert row.errors == expected and row.n_unanswered == len(calls)
 
 
+def test_invalid_and_long_arguments_survive(spark):
+    # made-up arguments: the first are cut off, the second hold a long text
+    texts = ['{"query": "cut o', json.dumps({"query": "ä b " * 50_000}), None]
+    row = linked(spark, [(1, 1, "assistant", "", [(str(i), "search", text) for i, text in enumerate(texts)], None)]).first()
+    written = [call["arguments"] for call in json.loads(row.message)["tool_calls"]]
+    assert written == [texts[0], json.loads(texts[1]), {}]
+    assert row.errors == ["0: not a JSON object", "2: not a JSON object"]
+
+
 def test_empty_table(spark):
     assert linked(spark, []).collect() == []
