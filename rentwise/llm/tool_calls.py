@@ -1,7 +1,8 @@
 """Chats with tool calls: each result is linked to its call, put after it, and written as JSON.
 
 Calls and results are joined by identifier.  A result that was logged before its call moves behind
-it, so that sorting by ``order_turn``, ``order_step`` and ``turn`` is a topological order.  Arguments are
+it, and so does all that answers calls of that result in turn.  So sorting by ``order_turn``,
+``order_step`` and ``turn`` is a topological order, however long the chains are.  Arguments are
 checked against the tools' schemas, and every message becomes one line of canonical JSON: sorted
 keys, no white space.  Only DataFrame functions are used, and no conversation is gathered whole.
 """
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentwise.llm.frames import saved
+
 # The types that a schema may name, and how Spark names the JSON values that fit them.
 TYPES = {
     "string": "^STRING$",
@@ -43,21 +46,43 @@ def arguments_error(name: Column, arguments: Column, schemas: Schemas) -> Column
     return checks
 
 
+def _behind_chains(calls: DataFrame) -> DataFrame:
+    """``conv_id``, ``call_id``, ``call_turn`` and ``call_step``: where the message that makes each call stands.
+
+    ``calls`` has ``up``, the call that this message answers itself.  The way up from each call doubles in
+    every round, so a chain of a thousand calls takes ten.  Calls that answer each other in a circle
+    have no such order; they and all behind them share a place, and sort by turn there.
+    """
+    ways = saved(calls.withColumn("steps", F.lit(1).cast("long")), "call-chains")
+    most = ways.where("up IS NOT NULL").count()
+    reach = 1
+    while reach <= 2 * most and not ways.where("up IS NOT NULL").isEmpty():
+        above = ways.select("conv_id", F.col("call_id").alias("up"), F.col("call_turn").alias("above_turn"), F.col("steps").alias("above_steps"), F.col("up").alias("above_up"))
+        longer = ways.where("up IS NOT NULL").join(above, ["conv_id", "up"], "left").select(
+            "conv_id", "call_id", F.greatest("call_turn", "above_turn").alias("call_turn"), F.col("above_up").alias("up"),
+            (F.col("steps") + F.coalesce("above_steps", F.lit(0))).alias("steps"),
+        )
+        ways = saved(ways.where("up IS NULL").unionByName(longer), "call-chains")
+        reach *= 2
+    return ways.select("conv_id", "call_id", "call_turn", F.when(F.col("up").isNull(), F.col("steps")).otherwise(1).cast("int").alias("call_step"))
+
+
 def linked_messages(messages: DataFrame, schemas: Schemas) -> DataFrame:
     """One row for each message, with its place, the state of its links and its canonical JSON.
 
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``calls`` (array of ``id``, ``name``, ``arguments``)
     and ``call_id``, the call that a tool's message answers.  Result columns: ``conv_id``, ``turn``,
-    ``role``, ``order_turn``, ``order_step`` (1 for a result that stands behind its call), ``n_calls``,
+    ``role``, ``order_turn``, ``order_step`` (1 for a result, 2 for the result of a call that a result makes, and so on), ``n_calls``,
     ``errors`` (one for each call with bad arguments: ``id: what``), ``n_unanswered``, ``orphan`` (a result
     without a call) and ``message``.  If a conversation gives an identifier twice, the first call has it.
+    Repeated messages stay, each with the same links.
     Rows without ``conv_id`` are kept but link to nothing; a null text is left out of the JSON.  Arguments that
     are not valid JSON stay as they are, as a JSON string; missing ones are an empty object.
     """
     columns = ["conv_id", "turn", "role", "text", "calls", "call_id"]
     rows = messages.select(*columns)
-    calls = rows.select("conv_id", "turn", F.explode("calls").alias("call")).select("conv_id", F.col("call.id").alias("call_id"), "turn")
-    first = calls.groupBy("conv_id", "call_id").agg(F.min("turn").alias("call_turn"))
+    calls = rows.where("turn IS NOT NULL").select("conv_id", F.struct("turn", F.col("call_id").alias("up")).alias("at"), F.explode("calls.id").alias("call_id"))
+    first = calls.groupBy("conv_id", "call_id").agg(F.min("at").alias("at")).select("conv_id", "call_id", F.col("at.turn").alias("call_turn"), "at.up")
     answered = rows.where("call_id IS NOT NULL").select("conv_id", "call_id").distinct()
     open_calls = first.join(answered, ["conv_id", "call_id"], "left_anti").groupBy("conv_id", F.col("call_turn").alias("turn")).agg(F.count("*").alias("n_unanswered"))
 
@@ -71,12 +96,17 @@ def linked_messages(messages: DataFrame, schemas: Schemas) -> DataFrame:
     message = F.to_json(F.struct(
         F.col("text").alias("content"), "role", F.col("call_id").alias("tool_call_id"), F.when(F.size("calls") > 0, as_json).alias("tool_calls")
     ))
-    linked = rows.join(first, ["conv_id", "call_id"], "left").join(open_calls, ["conv_id", "turn"], "left")
+    chained = not rows.where((F.size("calls") > 0) & F.col("call_id").isNotNull()).isEmpty()
+    places = _behind_chains(first) if chained else first.select("conv_id", "call_id", "call_turn", F.lit(1).alias("call_step"))
+    # messages that answer nothing would all meet in one task of the join
+    others = rows.where("call_id IS NULL").withColumns({"call_turn": F.lit(None).cast("long"), "call_step": F.lit(None).cast("int")})
+    answers = rows.where("call_id IS NOT NULL").join(places, ["conv_id", "call_id"], "left")
+    linked = answers.unionByName(others).join(open_calls, ["conv_id", "turn"], "left")
     is_result = F.col("call_turn").isNotNull()
     return linked.select(
         "conv_id", "turn", "role",
         F.greatest("turn", "call_turn").alias("order_turn"),
-        is_result.cast("int").alias("order_step"),
+        F.coalesce("call_step", F.lit(0)).alias("order_step"),
         F.greatest(F.size("calls"), F.lit(0)).alias("n_calls"),
         F.coalesce(bad, F.array().cast("array<string>")).alias("errors"),
         F.coalesce("n_unanswered", F.lit(0)).cast("long").alias("n_unanswered"),

@@ -1,6 +1,7 @@
 """Tool-call linking on chats made up for these tests."""
 
 import json
+import random
 
 from rentwise.llm.tool_calls import linked_messages
 
@@ -32,6 +33,38 @@ def test_results_follow_their_calls(spark):
     assert [r.orphan for r in found if r.conv_id != 1 and r.role == "tool"] == [True, True]
 
 
+def test_chained_calls_are_in_topological_order(spark):
+    # made-up chats: each message may answer any other's call and make calls itself; turns are shuffled
+    dice = random.Random(5)
+    rows, callers = [], {}
+    for chat in range(12):
+        turns = dice.sample(range(100), 25)
+        for i, turn in enumerate(turns):
+            caller = max(0, i - dice.choice((1, 1, 1, 3))) if i and dice.random() < 0.9 else None
+            callers[chat, turn] = None if caller is None else turns[caller]
+            rows.append((chat, turn, "tool", "", [(f"c{i}", "now", "{}")], None if caller is None else f"c{caller}"))
+    dice.shuffle(rows)
+    found = linked(spark, rows).orderBy("conv_id", "order_turn", "order_step", "turn").collect()
+    place = {(r.conv_id, r.turn): i for i, r in enumerate(found)}
+    assert len(place) == len(rows) and max(r.order_step for r in found) > 8
+    for r in found:
+        steps, latest, at = 0, r.turn, callers[r.conv_id, r.turn]
+        assert at is None or place[r.conv_id, at] < place[r.conv_id, r.turn]
+        while at is not None:
+            steps, latest, at = steps + 1, max(latest, at), callers[r.conv_id, at]
+        assert (r.order_step, r.order_turn) == (steps, latest)
+
+
+def test_circles_and_calls_of_orphans(spark):
+    # made-up chats: two results answer each other's calls, one answers its own, and one answers nobody's
+    call = lambda name: [(name, "now", "{}")]
+    rows = [(1, 1, "tool", "", call("a"), "b"), (1, 2, "tool", "", call("b"), "a"), (2, 1, "tool", "", call("a"), "a"), (3, 4, "tool", "", call("a"), "x"), (3, 2, "tool", "", [], "a")]
+    found = linked(spark, rows).orderBy("conv_id", "order_turn", "order_step", "turn").collect()
+    assert [(r.conv_id, r.turn, r.order_turn, r.order_step, r.orphan) for r in found] == [
+        (1, 1, 2, 1, False), (1, 2, 2, 1, False), (2, 1, 1, 1, False), (3, 4, 4, 0, True), (3, 2, 4, 1, False)
+    ]
+
+
 def test_arguments_are_checked(spark):
     cases = {
         '{"query": "x"}': None,
