@@ -18,15 +18,22 @@ from rentwise.sources.tables import read_table
 
 # Sentences end at a stop, colon or semicolon before white space, wherever lines break; at a line without
 # letters and digits, which may hold a comment mark; and before a line that begins like a licence.
-# The stop of "v. 2.0" and the colon of "License: MIT" end none.
+# The stops of "v. 2.0" and "the name of Somebody Inc. nor the names" and the colon of "License: MIT" end none.
 SENTENCE_END = (
-    r"(?<=[.!?:;])(?<! v\.)(?<!(?i:identifier|licen[sc]e):)\s+|\n[^\p{L}\p{N}\n]*\n"
-    r"|\n(?=[^\p{L}\p{N}\n]*(?:Licensed under|SPDX-License|Permission is hereby|Permission to use|Redistribution and use|This (?:program|library|software|file) is|This Source Code|This is free)\b)"
+    r"(?<=[.!?:;])(?<! v\.)(?<!(?i:identifier|licen[sc]e):)\s++(?!nor\s+the\s+names?\s)|\n[^\p{L}\p{N}\n]*\n"
+    r"|\n(?=[^\p{L}\p{N}\n]*(?:Licensed under|SPDX-License|Permission is (?:hereby )?granted|Permission to use|Redistribution and use|This (?:program|library|software|file) is|This Source Code|This is free)\b)"
 )
 HINT = r"(?i)licen[sc]|permission|redistribut|free\s+(?:and\s+unencumbered\s+)?software|distributed\s+in|copyright|(?:released|distributed|available|published|provided|offered)\s+under|CC0"
+# Words after which a licence is named to say that it does not apply.
+DENIAL = r"\b(?i:not|never|nor|cannot|no longer|isn[^a-z]t|wasn[^a-z]t|aren[^a-z]t)(?i: be| been| yet| currently)?"
+# Line ends at which a sentence that is not known is tried in parts.
+LINE_END = rf"(?<!{DENIAL}\s{{0,3}})\n"
+# The owner in a sentence that names it stands for any owner.
+OWNER = r"^neither the names? of .+ nor the names? of (?:its|their|any|the) contributors?(?= may )"
+ANY_OWNER = "neither the name of the copyright holder nor the names of its contributors"
 # What follows a short form's first words, in a normalised sentence.
 NAMED = (
-    r"^(?:(?:.* )?(?<!not )(?:licensed|released|distributed|available|published|provided|offered) under (?:the )?(?:terms (?:and conditions )?of )?(?:either (?:of )?|both )?"
+    rf"^(?:(?:.* )?(?<!{DENIAL} )(?:licensed|released|distributed|available|published|provided|offered) under (?:the )?(?:terms (?:and conditions )?of )?(?:either (?:of )?|both )?"
     r"|spdx license identifier |licen[sc]e )(.+)$"
 )
 ASIDE = r" see .*$| with [a-z0-9 ]*?(?:exception(?: [0-9]+)*|note)(?= |$)|(?<!or) at your option$"
@@ -69,11 +76,11 @@ def licence_sentences(text: Column) -> Column:
         return _with(F.regexp_extract(sentence, NAMED, 1), forms)
 
     def identifiers(part: Column) -> Column:
-        return _with(_normal(part), lambda sentence: _with(known[sentence], lambda found: F.when(found.isNotNull(), F.array(found)).otherwise(named(sentence))))
+        return _with(_normal(part), lambda sentence: _with(known[F.regexp_replace(sentence, OWNER, ANY_OWNER)], lambda found: F.when(found.isNotNull(), F.array(found)).otherwise(named(sentence))))
 
     def sentence_or_lines(part: Column) -> Column:
         """A sentence that is not known as a whole is tried line by line."""
-        lines = F.flatten(F.transform(F.split(part, "\n"), identifiers))
+        lines = F.flatten(F.transform(F.split(part, LINE_END), identifiers))
         whole = lambda found: (F.size(found) > 0) & F.forall(found, lambda x: x.isNotNull())
         return _with(identifiers(part), lambda found: F.when(whole(found) | ~part.contains("\n"), found).otherwise(lines))
 

@@ -66,9 +66,24 @@ def test_headers_of_source_files(spark):
     assert [r.sentences for r in rows] == [["apache-notice", "apache-use", "apache-copy", "apache-address", "apache-as-is"]] * 2
 
 
+ZLIB = """\
+This software is provided 'as-is', without any express or implied
+warranty. In no event will the authors be held liable for any damages
+arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not
+   claim that you wrote the original software.
+"""
+
+
 def test_common_licences_and_short_forms(spark):
     s = licenses.SENTENCES
     gnu = "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} General Public\nLicense as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version.\n"
+    bsd = "\n".join(s[name] for name in ("bsd-grant", "bsd-source", "bsd-binary")) + "\n"
     cases = {
         gnu.format("", "2"): ["GPL-2.0-or-later"],
         gnu.format("Lesser", "2.1"): ["LGPL-2.1-or-later"],
@@ -87,6 +102,16 @@ def test_common_licences_and_short_forms(spark):
         "license: LGPL-3.0": ["LGPL-3.0-only"],
         "Available under the Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
         "This is not licensed under the MIT License.": [],
+        "No longer licensed under the MIT License.": [],
+        "These files are no longer\nlicensed under the MIT License.": [],
+        "It was never released under the MIT License, but is licensed under the Apache License 2.0.": ["Apache-2.0"],
+        bsd + s["bsd-names"].replace("the copyright holder", "Somebody Inc."): ["BSD-3-Clause"],
+        bsd + "   * Neither the name of Nobody & Co. nor the names of its\n     contributors" + s["bsd-names"].split("contributors")[1]: ["BSD-3-Clause"],
+        bsd + s["bsd-author"]: ["BSD-3-Clause"],
+        bsd + "This text is about Somebody Inc.": ["BSD-2-Clause"],
+        ZLIB: ["Zlib"],
+        s["boost-title"] + "\n\n" + s["boost-grant"] + "\n\nThe copyright notices": ["BSL-1.0"],
+        "// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file)": ["BSL-1.0"],
         "A driving license is needed. MIT is a university.": [],
     }
     assert dict(zip(cases, found(spark, list(cases)))) == cases
