@@ -2,8 +2,9 @@
 
 Three patterns find assignments, access keys and long hexadecimal strings.  Any other long string
 of letters and digits is only a candidate: the same key in the texts of many owners is an example
-that people copy, but one that a single owner has looks live.  So candidates are counted over the
-whole corpus, by distinct owners and repositories, and the owner-specific ones are added.
+that people copy, and so is one that a single owner has in a great many repositories, but one that
+stays in a few places looks live.  So candidates are counted over the whole corpus, by distinct
+owners and repositories, and the owner-specific ones are added.
 
 All steps are DataFrame functions; positions count characters.
 """
@@ -35,6 +36,8 @@ HINTS = (
 )
 #: A candidate that more owners than this share is a copied example.
 MOST_OWNERS = 2
+#: And so is one that lies in more repositories than this, whoever owns them.
+MOST_REPOSITORIES = 50
 
 SPAN = "array<struct<start: int, kind: int, end: int, value: bigint>>"
 
@@ -90,8 +93,9 @@ def _suspects(documents: DataFrame, owner: str, repository: str, keep: list[str]
     candidates = rows.select("id", "owner", "repository", F.explode("loose").alias("span"))
     owners = candidates.groupBy("span.value", "owner", "repository").count().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     owners = owners.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    live = candidates.withColumn("value", F.col("span.value")).join(owners.where(F.col("owners") <= MOST_OWNERS), "value")
-    live = live.groupBy("id").agg(F.collect_list("span").alias("live"), F.max("repositories").alias("most_repositories"))
+    specific = owners.where((F.col("owners") <= MOST_OWNERS) & (F.col("repositories") <= MOST_REPOSITORIES)).select("value")
+    live = candidates.withColumn("value", F.col("span.value")).join(specific, "value")
+    live = live.groupBy("id").agg(F.collect_list("span").alias("live"))
     return rows.join(live, "id", "left").select("row", "base", F.coalesce("live", F.array().cast(SPAN)).alias("live"), F.size("loose").alias("candidates"))
 
 
@@ -99,8 +103,8 @@ def secret_spans(documents: DataFrame, owner: str = "source", repository: str =
     """For each row: ``doc_id``, ``n_assign``, ``n_access``, ``n_hex``, ``base_sha256``, ``spans``, ``n_live``, ``n_copied``.
 
     ``spans`` lists all spans as ``kind:start:end`` by start; ``base_sha256`` is the digest of the
-    same list without the live-looking candidates.  ``n_copied`` counts candidates that more than
-    two owners share.  A null text counts as empty and a null owner as no owner; a candidate of
+    same list without the live-looking candidates.  ``n_copied`` counts candidates that too
+    many owners or repositories share to be live.  A null text counts as empty and a null owner as no owner; a candidate of
     unknown owners only is live-looking.
     """
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
