@@ -27,7 +27,7 @@ PATTERNS = 3
 THRESHOLD = 0.7
 #: Labelled rows of each class that the model is fitted on, at most.
 SAMPLE_ROWS = 10_000
-#: Lexicon voters, at most.
+#: Lexicon voters, at most, unless the caller says otherwise.
 VOTERS = 600
 #: How many times as common a lexicon voter's string is in toxic as in clean texts, at least.
 LEAST_RATIO = 8.0
@@ -89,7 +89,7 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, learn: Column, row
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic"), sizes
 
 
-def _lexicon(sample: DataFrame) -> np.ndarray:
+def _lexicon(sample: DataFrame, most: int | None) -> np.ndarray:
     """Strings of a few bytes that are much more common in toxic than in clean texts of the sample."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +109,8 @@ def _lexicon(sample: DataFrame) -> np.ndarray:
     classes = {row.toxic: row["count"] for row in sample.groupBy("toxic").count().collect()}
     share = lambda name, value: (F.col(name) + 0.5) / (classes.get(value, 0) + 1.0)
     chosen = counts.where((F.col("bad") >= 3) & (share("bad", 1) >= LEAST_RATIO * share("good", 0)))
-    rows = chosen.orderBy(F.desc("bad"), "good", "gram").limit(VOTERS).select("gram").collect()
+    ranked = chosen.orderBy(F.desc("bad"), "good", "gram")
+    rows = (ranked if most is None else ranked.limit(most)).select("gram").collect()
     return np.array([row.gram for row in rows], np.int64).view(np.uint64)
 
 
@@ -153,17 +154,18 @@ def linear_fit(features: np.ndarray, target: np.ndarray, weight: np.ndarray, pen
     return float(beta[0]), beta[1:]
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, learn: Column | None = None, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, learn: Column | None = None, sample_rows: int = SAMPLE_ROWS, voters: int | None = VOTERS) -> ToxicityModel:
     """Fit the model on labelled documents for whose ``doc_id`` the condition ``learn`` holds.
 
     At most ``sample_rows`` of each class are used, the same whatever the partitions; classes keep
     their true weight.  Labels other than 0 and 1 are ignored, and a document labelled both ways is
-    toxic.  Without labels of both classes, the model gives every text the share of toxic labels.
+    toxic.  The lexicon has the ``voters`` strings that most toxic texts hold, or all that are common enough
+    in them if that is None; the fit's memory grows with the square of their number.  Without labels of both classes, the model gives every text the share of toxic labels.
     """
     sample, sizes = _labelled_sample(documents, labels, F.lit(True) if learn is None else learn, sample_rows)
     sample = sample.persist()
     try:
-        keys = _lexicon(sample) if len(sizes) == 2 else np.zeros(0, np.uint64)
+        keys = _lexicon(sample, voters) if len(sizes) == 2 else np.zeros(0, np.uint64)
         lexicon = GramSet(keys)
 
         def ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

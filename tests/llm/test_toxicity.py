@@ -32,6 +32,11 @@ def test_held_out_documents_are_told_apart(made_up):
     assert all((row.score >= toxicity.THRESHOLD) == (row.doc_id % 5 == 0) for row in held)
 
 
+def test_the_number_of_voters_is_the_callers(made_up):
+    sizes = [len(toxicity.fit_toxicity(*made_up, voters=most).keys) for most in (2, 5, None)]
+    assert sizes[:2] == [2, 5] and sizes[2] > 5
+
+
 def test_odd_texts_get_a_low_score(spark, made_up):
     model = toxicity.fit_toxicity(*made_up)
     odd = spark.createDataFrame([(None, None), (1, ""), (1, ""), (2, " \n"), (3, "green stone " * 60_000), (4, "ab\x00é")], "doc_id long, text string")
