@@ -41,10 +41,15 @@ class BenchmarkIndex:
     def __post_init__(self) -> None:
         lengths = np.array([len(item) for item in self.items], np.int64)
         self.lengths = lengths
+        # items without a q-gram, which only a text of nothing else matches
+        self.short: dict[bytes, list[int]] = {}
+        for i in np.flatnonzero(lengths < Q).tolist():
+            self.short.setdefault(self.items[i], []).append(i)
         # at least one shared q-gram must remain to be found
         self.budgets = np.minimum((EDIT_SHARE * lengths).astype(np.int64), (lengths - Q) // Q)
+        self.budgets = np.maximum(self.budgets, 0)
         self.bounds = lengths + 1 - Q - Q * self.budgets
-        found = [grams(np.frombuffer(item + b" " * Q, np.uint8), 0, len(item) + 1 - Q, Q) for item in self.items]
+        found = [grams(np.frombuffer(item + b" " * Q, np.uint8), 0, max(0, len(item) + 1 - Q), Q) for item in self.items]
         every = np.concatenate(found) if found else np.zeros(0, np.uint64)
         owner = np.repeat(np.arange(len(self.items)), [len(x) for x in found])
         place = np.concatenate([np.arange(len(x)) for x in found]) if found else owner
@@ -120,6 +125,10 @@ def find_items(texts: list[str], index: BenchmarkIndex) -> Iterator[list[tuple[i
             elif hit := aligned_end(item, region, budget, 2 * budget + 2):
                 back = aligned_end(item[::-1], region[: hit[1]][::-1], hit[0], 1)
                 found.setdefault(owner, []).append((kind, low + hit[1] - back[1], low + hit[1], hit[0]))
+        for i, text in enumerate(plain) if index.short else ():
+            whole = text.strip()
+            start = text.find(whole)
+            found.setdefault(i, []).extend((kind, start, start + len(whole), 0) for kind in index.short.get(whole, ()))
         for i, text in enumerate(part):
             yield [(index.ids[kind], len(text[:start].decode(errors="ignore")), len(text[:end].decode(errors="ignore")), edits) for kind, start, end, edits in _without_overlaps(found.get(i, []))]
 
@@ -136,7 +145,7 @@ def _without_overlaps(hits: list[tuple[int, int, int, int]]) -> list[tuple[int,
 def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[BenchmarkIndex]:
     """The items in blocks whose size is checked before they are sent out; most benchmarks are one.
 
-    Items that hold fewer than eight bytes once normalised are too short to tell and left out.
+    Items that hold nothing once normalised are left out.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text IS NOT NULL").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -144,7 +153,7 @@ def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> It
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         plain = [(row.item_id, row.text.encode().translate(PLAIN).strip()) for row in rows]
-        plain = [(i, text) for i, text in plain if len(text) >= Q]
+        plain = [(i, text) for i, text in plain if text]
         yield BenchmarkIndex([i for i, _ in plain], [text for _, text in plain])
 
 
@@ -164,7 +173,8 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame) -> DataFra
     """``doc_id``, ``item_id``, ``start``, ``end`` and ``edits`` for each benchmark item in each document.
 
     ``start`` and ``end`` count characters of the document; ``edits`` counts changed bytes, a tenth
-    of the item's length at most.  Repeated documents give repeated rows; null and empty texts and
+    of the item's length at most.  An item of fewer than eight bytes, such as "yes", is found only where it
+    is the whole text.  Repeated documents give repeated rows; null and empty texts and
     items match nothing.  A benchmark of several blocks is matched one block at a time.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -64,6 +64,15 @@ def test_documents_and_odd_rows(spark):
     assert kept.columns == documents.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 5]
 
 
+def test_short_items_match_whole_texts_only(spark):
+    texts = ["Yes!", "é\n yes", " 42 ", "", None, "yes, of course", "42"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "yes"), (2, "Yes."), (3, "42?"), (4, "?"), (5, "a longer item of the benchmark")], "item_id long, text string")
+    rows = sorted(d.contaminated_passages(documents, benchmark).collect())
+    assert [tuple(r) for r in rows] == [(0, 1, 0, 3, 0), (0, 2, 0, 3, 0), (2, 3, 1, 3, 0), (6, 3, 0, 2, 0)]
+    assert [r.doc_id for r in d.without_benchmark(documents, benchmark).orderBy("doc_id").collect()] == [1, 3, 4, 5]
+
+
 def test_several_blocks_find_the_same(spark, monkeypatch):
     dice = random.Random(9)
     items = [words(dice, 30) for _ in range(9)]
