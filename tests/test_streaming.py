@@ -4,7 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-from rentwise.streaming import files, totals, upsert
+from rentwise.streaming import files, totals, upsert, versions
 
 SCHEMA = "payment_id long, customer_id long, amount decimal(5,2), last_update timestamp"
 
@@ -47,6 +47,23 @@ def test_compaction_can_be_repeated(spark, scratch):
     assert got == [(1, Decimal("5.00")), (2, Decimal("1.00")), (3, Decimal("0.00"))]
 
 
+def test_a_late_correction_opens_its_own_folder_only(spark, scratch):
+    def files_read(rows):
+        rows.collect()
+        return rows._jdf.queryExecution().executedPlan().collectLeaves().apply(0).metrics().apply("numFiles").value()
+
+    # made-up payments, spread over ten folders by key
+    first = spark.createDataFrame([(i << 16, 7, Decimal("2.00"), _t(1)) for i in range(10)], SCHEMA)
+    versions.capture_changes(first, 0, scratch, "payment_id", "last_update").unpersist()
+    late = spark.createDataFrame([(3 << 16, 7, Decimal("5.00"), _t(2))], SCHEMA)
+    assert files_read(versions.versions_like(spark, scratch, first, "payment_id", 1)) == 10
+    assert files_read(versions.versions_like(spark, scratch, late, "payment_id", 1)) == 1
+    changes = versions.capture_changes(late, 1, scratch, "payment_id", "last_update")
+    assert sorted((r["amount"], r["_sign"]) for r in changes.collect()) == [(Decimal("2.00"), -1), (Decimal("5.00"), 1)]
+    by_name = late.selectExpr("CAST(payment_id AS STRING) AS payment_id", "customer_id", "amount", "last_update")
+    assert versions.capture_changes(by_name, 0, os.path.join(scratch, "names"), "payment_id", "last_update").count() == 1
+
+
 def test_customer_totals_follow_corrections(spark, scratch):
     landing, state, ckpt = (os.path.join(scratch, x) for x in ("landing", "state", "ckpt"))
     schema = spark.createDataFrame([], SCHEMA).schema
