@@ -38,9 +38,12 @@ def write_text(
     df.write.mode(mode).options(**TEXT_OPTIONS).option("header", header).option("nullValue", null_token).csv(path)
 
 
-def _may_hold_line_breaks(schema: StructType) -> bool:
-    """Only text fields can; files without them are split among tasks."""
-    return any(isinstance(field.dataType, StringType) for field in schema.fields)
+def _may_hold_line_breaks(schema: StructType, line_breaks: bool | None) -> bool:
+    """What the caller says, or else whether there are text fields.
+
+    A file whose fields may hold line breaks is read by one task; others are split among tasks.
+    """
+    return line_breaks if line_breaks is not None else any(isinstance(field.dataType, StringType) for field in schema.fields)
 
 
 def read_text(
@@ -49,14 +52,18 @@ def read_text(
     schema: StructType,
     header: bool = False,
     null_token: str = DEFAULT_NULL_TOKEN,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
-    """Read comma-separated text by position with a declared schema; malformed lines fail."""
+    """Read comma-separated text by position with a declared schema; malformed lines fail.
+
+    Set ``line_breaks`` to False for large files whose text fields hold none, so that many tasks read them.
+    """
     return (
         spark.read.schema(schema)
         .options(**TEXT_OPTIONS)
         .option("header", header)
         .option("nullValue", null_token)
-        .option("multiLine", _may_hold_line_breaks(schema))
+        .option("multiLine", _may_hold_line_breaks(schema, line_breaks))
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -69,7 +76,7 @@ def write_single_csv(df: DataFrame, path: str, header: bool = True, null_token:
     ).csv(path)
 
 
-def read_csv_header(spark: SparkSession, path: str, null_token: str = DEFAULT_NULL_TOKEN) -> DataFrame:
+def read_csv_header(spark: SparkSession, path: str, null_token: str = DEFAULT_NULL_TOKEN, line_breaks: bool | None = None) -> DataFrame:
     """Read comma-separated text with a header line, every column as a string.
 
     The header is read first (one line) to name the columns, so no schema inference pass runs.
@@ -77,19 +84,19 @@ def read_csv_header(spark: SparkSession, path: str, null_token: str = DEFAULT_NU
     first = spark.read.options(**TEXT_OPTIONS).option("header", "false").option("multiLine", "true").csv(path).first()
     names = [str(v) for v in first] if first is not None else []
     schema = StructType([StructField(n, StringType(), True) for n in names])
-    return read_text(spark, path, schema, header=True, null_token=null_token)
+    return read_text(spark, path, schema, header=True, null_token=null_token, line_breaks=line_breaks)
 
 
 def read_csv_typed(
-    spark: SparkSession, path: str, schema: StructType, date_format: str = "yyyy-MM-dd", header: bool = True
+    spark: SparkSession, path: str, schema: StructType, date_format: str = "yyyy-MM-dd", header: bool = True, line_breaks: bool | None = None
 ) -> DataFrame:
-    """Read comma-separated text by position with a declared schema and date format."""
+    """Read comma-separated text by position with a declared schema and date format; ``line_breaks`` as in :func:`read_text`."""
     return (
         spark.read.schema(schema)
         .options(**TEXT_OPTIONS)
         .option("header", header)
         .option("dateFormat", date_format)
-        .option("multiLine", _may_hold_line_breaks(schema))
+        .option("multiLine", _may_hold_line_breaks(schema, line_breaks))
         .option("mode", "FAILFAST")
         .csv(path)
     )
