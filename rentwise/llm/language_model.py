@@ -38,8 +38,8 @@ RUN_TOKENS = 448
 OVERLAP = 32
 #: How many tokens in the states' overall shares smooth each word's own; keeps rare words from a single state.
 SMOOTHING = 5.0
-#: Runs that are trained on together; bounds the memory of a task.
-RUNS_AT_ONCE = 500
+#: Runs that are trained on together: many share the cost of a step, and it bounds the memory of a task.
+RUNS_AT_ONCE = 2000
 
 CHUNK = "chunk long, ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, words binary, counts binary"
 
@@ -136,26 +136,30 @@ def expected_counts(
     begin, end = begin[order], end[order]
     counts = [(begin[:size] <= step) & (step < end[:size]) for step, size in enumerate(running)]
     emit = np.ascontiguousarray(model.emit.T)
-    ahead, seen, likely = [], [], []  # arrays with a row for each state
+    # a row for each state, and all sequences of a step side by side
+    bounds = np.append(0, np.cumsum(running))
+    shares = np.empty((len(emit), bounds[-1]), emit.dtype)
+    seen = np.empty(bounds[-1], words.dtype)
+    ahead = [shares[:, low:high] for low, high in zip(bounds, bounds[1:])]
+    likely = []
     state = np.repeat(model.start[:, None], len(lengths), axis=1)
     for step, size in enumerate(running):
         state = model.move.T @ state[:, :size] if step else state[:, :size].copy()
-        seen.append(words[starts[:size] + step])
-        likely.append(emit.take(seen[-1], axis=1, mode="clip"))
+        now = seen[bounds[step] : bounds[step + 1]] = words[starts[:size] + step]
+        likely.append(emit.take(now, axis=1, mode="clip"))
         state *= likely[-1]
         scale = state.sum(axis=0)
         state /= scale
         likely[-1] /= scale
-        ahead.append(state)
-    back = np.ones_like(ahead[-1])
+        ahead[step][:] = state
+    back = np.ones(ahead[-1].shape, emit.dtype)
     for step in range(len(running) - 2, -1, -1):
-        weighted = likely[step + 1] * back
+        weighted = likely.pop() * back
         moves += ahead[step][:, : running[step + 1]] @ (weighted * counts[step + 1]).T
-        back = np.ones_like(ahead[step])
+        back = np.ones(ahead[step].shape, emit.dtype)
         back[:, : running[step + 1]] = model.move @ weighted
         ahead[step] *= back  # now the states' shares, given the whole sequence
     first = (ahead[0] * counts[0]).sum(axis=1)
-    seen, shares = np.concatenate(seen), np.concatenate(ahead, axis=1)
     shares *= np.concatenate(counts)
     emitted = np.column_stack([np.bincount(seen, share, minlength=len(model.emit)) for share in shares])
     return first, moves * model.move, emitted
