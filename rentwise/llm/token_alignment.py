@@ -28,13 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.llm.byte_bpe import SPLIT_PATTERN, text_slices
-from rentwise.llm.frames import bytes_by_place, from_bytes_by_place, saved, small_batches, text_groups
+from rentwise.llm.frames import bytes_by_place, from_bytes_by_place, saved, setting, small_batches, text_groups
 from rentwise.sources.tables import read_table
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters of text that are merged at once, and about how many links share a list of pairs.
 MERGE_CHARS = 1 << 19
 CHUNK_LINKS = 1_000_000
+#: Chunks, of megabytes each, that go to Python or come from a file at once.
+CHUNKS_AT_ONCE = 2
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -286,7 +288,10 @@ def aligned_tokens(documents: DataFrame, byte_file: str, piece_file: str) -> Dat
                 )
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    return chunks.drop("pairs", "counts").join(found, "chunk", "left").mapInArrow(add_up, schema)
+    summed = chunks.drop("pairs", "counts").join(found, "chunk", "left").mapInArrow(add_up, schema)
+    # stored here, since these settings only hold inside: by default all chunks of a task would be one batch
+    with small_batches(documents.sparkSession, CHUNKS_AT_ONCE), setting(documents.sparkSession, "spark.sql.parquet.columnarReaderBatchSize", str(CHUNKS_AT_ONCE)):
+        return saved(summed, "aligned-documents")
 
 
 def run_aligned_tokens(spark: SparkSession, base: str) -> DataFrame:

@@ -87,3 +87,15 @@ def test_documents_of_the_table(spark, odd_dir):
 
 def test_empty_table(spark):
     assert found(spark.createDataFrame([], "doc_id long, text string")) == []
+
+
+def test_only_a_few_chunks_are_in_a_batch(spark, monkeypatch):
+    batches = {}
+
+    def recorded(frame, name, save=token_alignment.saved):
+        batches[name] = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+        return save(frame, name)
+
+    monkeypatch.setattr(token_alignment, "saved", recorded)
+    assert len(found(spark.createDataFrame([(i, text) for i, text in enumerate(TEXTS)], "doc_id long, text string"))) == len(TEXTS)
+    assert batches["aligned-documents"] == token_alignment.CHUNKS_AT_ONCE
