@@ -38,6 +38,22 @@ def test_index_marks_the_repeated_starts(length):
         assert repeats.repeated_starts(data, length).tolist() == expected
 
 
+def test_slices_are_indexed_only_where_others_may_repeat_them(monkeypatch):
+    dice = np.random.default_rng(4)
+    draw = lambda size: dice.integers(97, 123, size).astype(np.uint8)
+    anchor, passage = draw(repeats.GRAM), draw(500)
+    passage[200 : 200 + repeats.GRAM] = anchor
+    alone = [np.concatenate([draw(300), anchor, draw(300)]) for _ in range(50)]
+    alike = [np.concatenate([draw(120), passage, draw(20)]), np.concatenate([draw(60), passage, draw(90)])]
+    value = repeats.gram_hashes(anchor).view(np.int64)
+    indexed = []
+    whole = repeats.repeated_starts
+    monkeypatch.setattr(repeats, "repeated_starts", lambda data, length: indexed.append(len(data)) or whole(data, length))
+    found = dict(repeats.partial_repeats(np.repeat(value, 52), alone[:25] + alike + alone[25:]))
+    assert found == {25: [(120, 220)], 26: [(60, 160)]}
+    assert sum(indexed) < 2 * (len(passage) + 2 * repeats.NEIGHBOURS + 9)
+
+
 def test_removed_bytes_equal_counting(spark, monkeypatch):
     dice = random.Random(6)
     words = lambda n: " ".join(dice.choice(["thé", "tion", "erth", "in", "of", "hea", "ß"]) + str(dice.randrange(99)) for _ in range(n))
